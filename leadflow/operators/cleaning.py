@@ -214,3 +214,72 @@ def clean_leads(raw: DataFrame, k: float = 1.5,
     flagged = flag_iqr_outliers(imputed, fences)
     out = blank_to_null(flagged)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in LEADS_CLEAN.fields])
+
+
+# Reference SQL (DuckDB) --------------------------------------------------
+
+def _clean_leads_ctes() -> str:
+    from leadflow.operators.sql_text import mixed_date_sql, null_token_sql, title_sql
+    text = ["lead_id", "created_date", "lead_source", "product_line", "region", "nam_owner",
+            "client_type", "period", "lead_status", "disqualified_reason"]
+    tok = ", ".join(f"{null_token_sql(c)} AS {c}" for c in text)
+    return f"""
+WITH base AS (
+  SELECT DISTINCT * FROM raw_leads WHERE NOT coalesce(contains(lower(lead_id), 'dup'), false)
+), tok AS (
+  SELECT index, {tok}, CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END AS deal_value_usd
+  FROM base
+), prep AS (
+  SELECT index, lead_id, {mixed_date_sql('created_date')} AS created_date,
+         {title_sql('lead_source')} AS lead_source, product_line,
+         coalesce({title_sql('region')}, 'Unknown') AS region, coalesce(nam_owner, 'Unassigned') AS nam_owner,
+         client_type, deal_value_usd, period, lead_status, disqualified_reason
+  FROM tok
+), fences AS (
+  SELECT quantile_cont(deal_value_usd, 0.25) AS q1, quantile_cont(deal_value_usd, 0.75) AS q3 FROM prep
+), rep AS (
+  SELECT * REPLACE (CASE WHEN deal_value_usd >= 0 THEN deal_value_usd END AS deal_value_usd) FROM prep
+), med AS (
+  SELECT client_type, product_line, quantile_cont(deal_value_usd, 0.5) AS m FROM rep
+  WHERE client_type IS NOT NULL AND product_line IS NOT NULL GROUP BY client_type, product_line
+), imp AS (
+  SELECT rep.* REPLACE (coalesce(rep.deal_value_usd, med.m) AS deal_value_usd) FROM rep
+  LEFT JOIN med ON rep.client_type = med.client_type AND rep.product_line = med.product_line
+)"""
+
+
+CLEAN_LEADS_CTES = _clean_leads_ctes()
+
+# The clean_leads job as one statement; other reference statements read it
+# as a CTE named leads.
+CLEAN_LEADS_SQL = CLEAN_LEADS_CTES + """
+SELECT index, lead_id, created_date, lead_source, product_line, region, nam_owner, client_type,
+       deal_value_usd, period, lead_status, nullif(disqualified_reason, '') AS disqualified_reason,
+       coalesce(deal_value_usd < q1 - 1.5 * (q3 - q1) OR deal_value_usd > q3 + 1.5 * (q3 - q1), false)
+         AS is_deal_value_outlier
+FROM imp CROSS JOIN fences"""
+
+# Export rows with copies counted once and marked copies dropped, values as typed.
+PRE_REPAIR_SQL = ("SELECT * REPLACE (CASE WHEN isnan(deal_value_usd) THEN NULL ELSE deal_value_usd END "
+                  "AS deal_value_usd) FROM (SELECT DISTINCT * FROM raw_leads "
+                  "WHERE NOT coalesce(contains(lower(lead_id), 'dup'), false))")
+
+
+def with_leads(sql: str) -> str:
+    """Prefix a statement with the clean leads as ``leads``."""
+    return f"WITH leads AS ({CLEAN_LEADS_SQL}) {sql}"
+
+
+IQR_FENCES_SQL = f"""
+SELECT q1, q2, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
+FROM (SELECT quantile_cont(deal_value_usd, 0.25) q1, quantile_cont(deal_value_usd, 0.5) q2,
+             quantile_cont(deal_value_usd, 0.75) q3 FROM ({PRE_REPAIR_SQL}))"""
+
+GROUP_MEDIANS_SQL = CLEAN_LEADS_CTES + """
+SELECT client_type, product_line, m AS median_deal_value FROM med"""
+
+REFERENCE_SQL = {
+    "clean_leads": CLEAN_LEADS_SQL,
+    "iqr_fences": IQR_FENCES_SQL,
+    "group_medians": GROUP_MEDIANS_SQL,
+}

@@ -10,6 +10,7 @@ everywhere; leads are the rows of ``clean_leads``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import cleaning, funnel, losses, models, profiling, quality, scorecards, velocity
@@ -30,8 +31,14 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export as clean leads (see ``leadflow.operators.cleaning``)."""
-    return cleaning.clean_leads(raw_leads(spark, data_dir))
+    """The raw export as clean leads (see ``leadflow.operators.cleaning``).
+
+    Kept in the session (memory, spilling to disk) so that the many reports
+    over the same folder clean it once; Spark's cache matches the plan, so
+    every call for the same folder shares the copy. For a whole reporting run
+    the refresh job writes the clean table instead.
+    """
+    return cleaning.clean_leads(raw_leads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
