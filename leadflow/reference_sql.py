@@ -1,7 +1,7 @@
 """All reference statements (DuckDB), gathered from the operator modules."""
 
-from leadflow.operators import cleaning
+from leadflow.operators import cleaning, funnel, losses, scorecards
 
 QUERIES: dict[str, str] = {}
-for _module in (cleaning,):
+for _module in (cleaning, funnel, losses, scorecards):
     QUERIES.update(_module.REFERENCE_SQL)
