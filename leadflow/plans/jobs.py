@@ -110,7 +110,7 @@ def backfill_lead_owner_table(spark: SparkSession, data_dir: str, namespace: str
     replace the table. A rerun finds nothing left to change."""
     catalog.ensure_namespace(spark, namespace)
     name = f"`{namespace}`.`leads_clean`"
-    if not spark.catalog.tableExists("leads_clean", namespace):
+    if not spark.catalog.tableExists(f"{namespace}.leads_clean"):
         catalog.replace_table(spark, namespace, "leads_clean", reports.clean_leads(spark, data_dir))
     shared_dir(spark)
     updated = backfill_lead_owner(spark.table(name), reports.opportunities(spark, data_dir)).checkpoint()
