@@ -15,10 +15,10 @@ a third of all rows. ``exact_quantiles`` instead:
    the wanted ranks fall inside the bracket.
 
 A bracket that fails the proof (the sketch is probabilistic only in theory)
-is recomputed with the built-in exact aggregate for that group alone. That
-branch joins the rows with the failed groups; when none fail, adaptive
-execution sees the empty side and skips the branch, so the answer is exact in
-every case at the price of two passes.
+is recomputed with the built-in exact aggregate for that group alone. The
+small per-group results are kept and the failed brackets counted first, so
+the redo branch exists only when something failed, and the answer is exact in
+every case at the price of two passes over the values.
 
 Interpolation follows the usual definition: the value at position
 ``q * (n - 1)`` of the sorted values, counting from 0, interpolating linearly
@@ -31,10 +31,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Most failed groups whose list is broadcast to the rows when redoing them.
+REDO_BROADCAST_GROUPS = 100_000
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal; keeps the left key columns.
@@ -127,21 +132,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         F.col("lo_x") + F.col("frac") * (F.col("hi_x") - F.col("lo_x"))
     picked = picked.select(*keys, "j", "n", F.when(proven, q).alias("q"), proven.alias("ok"))
 
-    # Groups with a target whose bracket failed: recompute them exactly.
+    # The sketch and the bracket walk hold one row per group (and wanted
+    # rank): keep them, so the rows are classified once, and count the
+    # brackets that failed their proof before deciding how to redo them.
+    sketch.persist(StorageLevel.MEMORY_AND_DISK)
+    picked = picked.persist(StorageLevel.MEMORY_AND_DISK)
     failed = picked.where(~F.col("ok")).select(*keys).distinct()
-    if keys:
-        redo_rows = null_safe_join(vals, failed, keys, "left_semi")
-    else:
-        redo_rows = vals.crossJoin(F.broadcast(failed.limit(1)))
-    redo = redo_rows.groupBy(*keys).agg(
-        *[F.expr(f"percentile_disc({float(p)}) within group (order by _v)").alias(f"r{j}")
-          if discrete else F.percentile(v, F.lit(float(p))).alias(f"r{j}")
-          for j, p in enumerate(probs)])
-    redo = redo.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(j).alias("j"), F.col(f"r{j}").cast("double").alias("q"))
-        for j in range(k)])).alias("s")).select(*keys, "s.j", F.lit(None).cast("long").alias("n"), "s.q")
-
-    found = picked.select(*keys, "j", "n", "q").unionByName(redo)
+    n_failed = failed.count()
+    found = picked.select(*keys, "j", "n", "q")
+    if n_failed:
+        # Groups whose bracket failed are recomputed with the exact built-in
+        # aggregate. Their list is broadcast only when it is known to be small.
+        if not keys:
+            redo_rows = vals
+        elif n_failed <= REDO_BROADCAST_GROUPS:
+            redo_rows = null_safe_join(vals, F.broadcast(failed), keys, "left_semi")
+        else:
+            redo_rows = null_safe_join(vals, failed, keys, "left_semi")
+        redo = redo_rows.groupBy(*keys).agg(
+            *[F.expr(f"percentile_disc({float(p)}) within group (order by _v)").alias(f"r{j}")
+              if discrete else F.percentile(v, F.lit(float(p))).alias(f"r{j}")
+              for j, p in enumerate(probs)])
+        redo = redo.select(*keys, F.explode(F.array(*[
+            F.struct(F.lit(j).alias("j"), F.col(f"r{j}").cast("double").alias("q"))
+            for j in range(k)])).alias("s")).select(*keys, "s.j", F.lit(None).cast("long").alias("n"), "s.q")
+        found = found.unionByName(redo)
+
     wide = found.groupBy(*keys).agg(
         F.max("n").alias("n"),
         *[F.max(F.when(F.col("j") == j, F.col("q"))).alias(name) for j, name in enumerate(names)])
