@@ -1,7 +1,7 @@
 """All reference statements (DuckDB), gathered from the operator modules."""
 
-from leadflow.operators import cleaning, funnel, losses, scorecards
+from leadflow.operators import cleaning, funnel, losses, scorecards, velocity
 
 QUERIES: dict[str, str] = {}
-for _module in (cleaning, funnel, losses, scorecards):
+for _module in (cleaning, funnel, losses, scorecards, velocity):
     QUERIES.update(_module.REFERENCE_SQL)
