@@ -1,7 +1,7 @@
 """All reference statements (DuckDB), gathered from the operator modules."""
 
-from leadflow.operators import cleaning, funnel, losses, profiling, scorecards, velocity
+from leadflow.operators import cleaning, funnel, losses, profiling, quality, scorecards, velocity
 
 QUERIES: dict[str, str] = {}
-for _module in (cleaning, funnel, losses, profiling, scorecards, velocity):
+for _module in (cleaning, funnel, losses, profiling, quality, scorecards, velocity):
     QUERIES.update(_module.REFERENCE_SQL)
