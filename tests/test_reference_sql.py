@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from leadflow.plans import reports
+from leadflow.plans import jobs, reports
 from leadflow.reference_sql import QUERIES
 
 from compare import assert_same_rows, duckdb_result
@@ -16,5 +16,6 @@ from compare import assert_same_rows, duckdb_result
 def test_matches_reference_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     spark.catalog.clearCache()
-    got = getattr(reports, name)(spark, data_dir)
+    job = getattr(reports, name, None) or getattr(jobs, name)
+    got = job(spark, data_dir)
     assert_same_rows(got, duckdb_result(data_dir, QUERIES[name]))
