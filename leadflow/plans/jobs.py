@@ -104,14 +104,14 @@ def backfill_lead_owner(leads: DataFrame, opps: DataFrame, unassigned: str = "Un
 
 
 def backfill_lead_owner_table(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Update ``namespace.leads_clean`` in place by index: publish it first if
-    absent, compute the backfilled rows, cut their lineage with a reliable
-    checkpoint (so the table can be overwritten while it is the source) and
-    replace the table. A rerun finds nothing left to change."""
+    """Update ``namespace.leads_clean`` in place by index: publish the clean
+    leads of ``data_dir`` (so the table never holds another folder's rows),
+    compute the backfilled rows, cut their lineage with a reliable checkpoint
+    (so the table can be overwritten while it is the source) and replace the
+    table. A rerun finds nothing left to change."""
     catalog.ensure_namespace(spark, namespace)
     name = f"`{namespace}`.`leads_clean`"
-    if not spark.catalog.tableExists(f"{namespace}.leads_clean"):
-        catalog.replace_table(spark, namespace, "leads_clean", reports.clean_leads(spark, data_dir))
+    catalog.replace_table(spark, namespace, "leads_clean", reports.clean_leads(spark, data_dir))
     shared_dir(spark)
     updated = backfill_lead_owner(spark.table(name), reports.opportunities(spark, data_dir)).checkpoint()
     catalog.replace_table(spark, namespace, "leads_clean", updated)
@@ -182,3 +182,36 @@ def clean_leads_table(spark: SparkSession, data_dir: str, namespace: str = DEFAU
     catalog.ensure_namespace(spark, namespace)
     catalog.replace_table(spark, namespace, "leads_clean", cleaning.clean_leads(reports.raw_leads(spark, data_dir)))
     return spark.table(f"`{namespace}`.`leads_clean`")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------
+
+def _reference_sql() -> dict[str, str]:
+    from leadflow.operators.cleaning import CLEAN_LEADS_SQL, with_leads
+    from leadflow.operators.funnel import FUNNEL_CONVERSION_SQL
+    from leadflow.operators.quality import OPP_STAGE_DETAIL_SQL
+    from leadflow.operators.sql_text import DISTINCT_HISTORY, DISTINCT_OPPS
+    cols = ", ".join("CASE WHEN l.nam_owner = 'Unassigned' AND owners.m IS NOT NULL THEN owners.m "
+                     "ELSE l.nam_owner END AS nam_owner" if c == "nam_owner" else f"l.{c}"
+                     for c in LEADS_CLEAN.names)
+    backfill = with_leads(f"""
+, owners AS (SELECT lead_id, min(nam_owner) AS m FROM {DISTINCT_OPPS}
+             WHERE nam_owner IS NOT NULL AND lead_id IS NOT NULL GROUP BY lead_id)
+SELECT {cols} FROM leads l LEFT JOIN owners ON l.lead_id = owners.lead_id""")
+    objects = [("leads_clean", "table", "leads"), ("opportunities", "table", DISTINCT_OPPS),
+               ("stage_history", "table", DISTINCT_HISTORY),
+               ("won_deals", "table", "(SELECT DISTINCT * FROM won_deals)"),
+               ("opp_stage_detail", "view", f"({OPP_STAGE_DETAIL_SQL})")]
+    publish = with_leads("\nUNION ALL ".join(
+        f"SELECT '{n}' AS object_name, '{k}' AS kind, count(*) AS row_count FROM {src}" for n, k, src in objects))
+    return {
+        "load_opportunities": f"SELECT * FROM {DISTINCT_OPPS}",
+        "load_stage_history": f"SELECT * FROM {DISTINCT_HISTORY}",
+        "export_clean_leads_csv": CLEAN_LEADS_SQL,
+        "backfill_lead_owner": backfill,
+        "publish_crm_tables": publish,
+        "refresh_funnel_reports": FUNNEL_CONVERSION_SQL,
+    }
+
+
+REFERENCE_SQL = _reference_sql()

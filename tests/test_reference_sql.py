@@ -16,6 +16,7 @@ from compare import assert_same_rows, duckdb_result
 def test_matches_reference_sql(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     spark.catalog.clearCache()
-    job = getattr(reports, name, None) or getattr(jobs, name)
+    # Writing jobs come first: the table-writing form of a job when there is one.
+    job = getattr(jobs, f"{name}_table", None) or getattr(jobs, name, None) or getattr(reports, name)
     got = job(spark, data_dir)
     assert_same_rows(got, duckdb_result(data_dir, QUERIES[name]))
