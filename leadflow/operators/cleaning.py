@@ -51,13 +51,12 @@ def drop_marked_duplicates(df: DataFrame, col: str = "lead_id", marker: str = "d
 def dedupe_export_rows(raw: DataFrame) -> DataFrame:
     """One row per export index.
 
-    A re-delivered row repeats its index and every other value, so a
-    whole-row ``distinct`` is exact. Unlike ``dropDuplicates(["index"])`` it
-    runs as a hash aggregate, and because column pruning cannot pass through
-    it, every branch that reads the clean rows shares one identical subtree,
-    letting Spark reuse the single deduplicating shuffle.
+    A re-delivered row repeats its index and every other value, so keeping
+    one row per index is exact. Grouping by the index alone hashes one
+    column instead of whole rows (some carry long rep notes), and lets the
+    scan read only the columns a report uses.
     """
-    return raw.distinct()
+    return raw.dropDuplicates(["index"])
 
 
 def null_missing_tokens(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

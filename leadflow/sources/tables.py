@@ -28,10 +28,9 @@ def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     """Keep one row of every re-delivered copy (exact repeats count once).
 
     Rows equal on the table's copy key (``COPY_KEYS``) are whole-row copies,
-    so a whole-row ``distinct`` keeps exactly one of each. It runs as a hash
-    aggregate with map-side combining, and since it blocks column pruning,
-    every branch of a report that reads the same table shares one subtree and
-    Spark reuses the single deduplicating shuffle.
+    so keeping one row per key gives the same rows as a whole-row
+    ``distinct``. Grouping by the key only lets Catalyst prune every column a
+    report does not use down to the Parquet scan, and hashes a few key
+    columns instead of whole rows with long free text.
     """
-    del table
-    return df.distinct()
+    return df.dropDuplicates(COPY_KEYS[table])
