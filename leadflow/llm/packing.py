@@ -14,10 +14,12 @@ be short. Those get lengths that are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,12 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from leadflow.llm.arrow_text import as_text
+from leadflow.llm.worker_memory import remembered
 
 # Python's split() also cuts at these, which the vocabularies keep as text.
 NOT_SPACES = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+MARKS = frozenset(".,;:!?")
 MEMO_ENTRIES = 500_000
 MEMO_LENGTH = 64
 # Sequence ids hold the partition above this many bits.
@@ -70,7 +74,9 @@ class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit numbers.
 
     For vocabularies that drop white space, a text's ids are its words' ids in
-    a row. Each new word is encoded once by the vocabulary's library.
+    a row. The vocabulary's library encodes each new word once. The first words
+    seen, which the frequent ones are among, are remembered; others only while
+    their group of texts is encoded.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -78,45 +84,55 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         super().__init__()
+        self.recent: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.marker = next((t["content"] for t in _added_tokens(vocabulary_json)), None)
-        self.marker_id = self.marker and self.tokenizer.token_to_id(self.marker)
+        content = json.loads(vocabulary_json)
+        suffix = content["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends_word[[i for token, i in content["model"]["vocab"].items() if token.endswith(suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words together, a special token between them."""
-        new = [w for w in words if w not in self and len(w) <= MEMO_LENGTH and self.marker not in w]
-        if len(self) + len(new) > MEMO_ENTRIES:
-            self.clear()
-        for i in range(0, len(new), 2000):
-            part = new[i:i + 2000]
-            joined = f" {self.marker} ".join(part)
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == self.marker_id)
-            data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
-            begin = 0
-            for word, end in zip(part, ends):
-                self[word] = data[begin:end]
-                begin = end + 4
+        return self.recent.get(word) or self._encoded(word)
+
+    def _encoded(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words together: in words of letters, one token ends each word."""
+        new = [w for w in words if w not in self]
+        letters = {w[:-1] if w[-1] in MARKS else w for w in new}
+        plain = [w for w in letters if w.isalpha() and w not in self]
+        self.recent = {}
+        for i in range(0, len(plain), 2000):
+            part = plain[i:i + 2000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                data, begin = ids.tobytes(), 0
+                for word, end in zip(part, (4 * ends).tolist()):
+                    self.recent[word] = data[begin:end]
+                    begin = end
+        others = [w for w in new if w not in self.recent]
+        # A word with a mark after it is the word's ids and the mark's.
+        for word in others:
+            ids = word[-1] in MARKS and (self.get(word[:-1]) or self.recent.get(word[:-1]))
+            if ids and word[:-1].isalpha():
+                self.recent[word] = ids + self[word[-1]]
+            else:
+                self.recent[word] = self._encoded(word)
+        if room := MEMO_ENTRIES - len(self):
+            self.update(islice(((w, x) for w, x in self.recent.items() if len(w) <= MEMO_LENGTH), room))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [SPACES.split(t) if NOT_SPACES.search(t) else t.split() for t in texts]
-        if self.marker:
-            for i in range(0, len(split), 500):
-                self.learn(set().union(*split[i:i + 500]))
-                for k in range(i, min(i + 500, len(split))):
-                    split[k] = b"".join(map(self.__getitem__, split[k]))
-            return split
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-
-def _added_tokens(vocabulary_json: str) -> list[dict]:
-    import json
-
-    return json.loads(vocabulary_json).get("added_tokens", [])
+        """The ids of each text."""
+        found = []
+        for i in range(0, len(texts), 500):
+            split = [SPACES.split(t) if NOT_SPACES.search(t) else t.split() for t in texts[i:i + 500]]
+            self._learn(set().union(*split))
+            found += [b"".join(map(self.__getitem__, words)) for words in split]
+        self.recent = {}
+        return found
 
 
 class Packer:
@@ -228,7 +244,7 @@ def pack_texts(docs: DataFrame, vocabulary_path: str, *, id_column: str = "doc_i
                          StructField("offset", LongType())])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(vocabulary)
+        encoder = remembered(("word ids", vocabulary), lambda: WordIds(vocabulary))
         packer = Packer(limits, TaskContext.get().partitionId() << SEQUENCE_BITS)
         types = None
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql.types import LongType
 
 from leadflow.llm.arrow_text import as_text
+from leadflow.llm.worker_memory import remembered
 
 # Python and the vocabulary's library agree on what letters and numbers are
 # below this code point, and for the punctuation of the second range. Above it,
@@ -105,10 +106,8 @@ class PairMerger(dict):
     def __missing__(self, piece: str) -> int:
         symbol = self.symbol_of_byte
         n = self.merged_length([symbol[b] for b in piece.encode()])
-        if len(piece) <= MEMO_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[piece] = n
+        if len(piece) <= MEMO_LENGTH and len(self) < MEMO_ENTRIES:
+            self[piece] = n  # the first ones seen, which the frequent ones are among
         return n
 
     def _plain(self, text: str) -> int:
@@ -132,13 +131,11 @@ def token_counter(vocabulary_path: str):
     """
     with open(vocabulary_path, encoding="utf-8") as file:
         vocabulary = file.read()
-    mergers: list[PairMerger] = []
 
     @F.arrow_udf(LongType())
     def n_tokens(texts: pa.Array) -> pa.Array:
-        if not mergers:
-            mergers.append(PairMerger(vocabulary))
-        return pa.array([mergers[0].count(t) for t in as_text(texts)], pa.int64())
+        merger = remembered(("pair merger", vocabulary), lambda: PairMerger(vocabulary))
+        return pa.array([merger.count(t) for t in as_text(texts)], pa.int64())
 
     def counted(text: Column) -> Column:
         return n_tokens(text)
