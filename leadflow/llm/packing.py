@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -33,7 +34,6 @@ from leadflow.llm.worker_memory import remembered
 # Python's split() also cuts at these, which the vocabularies keep as text.
 NOT_SPACES = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
-MARKS = frozenset(".,;:!?")
 MEMO_ENTRIES = 500_000
 MEMO_LENGTH = 64
 # Sequence ids hold the partition above this many bits.
@@ -98,11 +98,16 @@ class WordIds(dict):
     def _encoded(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _marks(self, marks: str) -> bytes:
+        if marks not in self.recent:
+            self.recent[marks] = self.get(marks) or self._encoded(marks)
+        return self.recent[marks]
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words together: in words of letters, one token ends each word."""
         new = [w for w in words if w not in self]
-        letters = {w[:-1] if w[-1] in MARKS else w for w in new}
-        plain = [w for w in letters if w.isalpha() and w not in self]
+        bodies = [w.rstrip(string.punctuation) for w in new]
+        plain = [w for w in set(bodies) if w.isalpha() and w not in self]
         self.recent = {}
         for i in range(0, len(plain), 2000):
             part = plain[i:i + 2000]
@@ -113,14 +118,11 @@ class WordIds(dict):
                 for word, end in zip(part, (4 * ends).tolist()):
                     self.recent[word] = data[begin:end]
                     begin = end
-        others = [w for w in new if w not in self.recent]
-        # A word with a mark after it is the word's ids and the mark's.
-        for word in others:
-            ids = word[-1] in MARKS and (self.get(word[:-1]) or self.recent.get(word[:-1]))
-            if ids and word[:-1].isalpha():
-                self.recent[word] = ids + self[word[-1]]
-            else:
-                self.recent[word] = self._encoded(word)
+        # Letters and then marks are one piece each.
+        for word, body in zip(new, bodies):
+            if word not in self.recent:
+                ids = body != word and (self.get(body) or self.recent.get(body))
+                self.recent[word] = ids + self._marks(word[len(body):]) if ids and body.isalpha() else self._encoded(word)
         if room := MEMO_ENTRIES - len(self):
             self.update(islice(((w, x) for w, x in self.recent.items() if len(w) <= MEMO_LENGTH), room))
 
