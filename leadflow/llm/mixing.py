@@ -32,10 +32,10 @@ def n_words(text: Column) -> Column:
 def _level(cells: DataFrame, group: list[str], total: Column) -> DataFrame:
     """Add ``level``: the factor of ``weight`` at which the cells of a group
     share ``total``, none getting more than its ``cap``."""
-    order = Window.partitionBy(*group).orderBy(F.col("cap") / F.col("weight"))
+    order = Window.partitionBy(*group).orderBy(F.try_divide("cap", "weight").asc_nulls_first())
     full = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    return cells.withColumn("level", (total - full) / open_weight).withColumn(
+    return cells.withColumn("level", F.try_divide(total - full, open_weight)).withColumn(
         "level", F.max("level").over(Window.partitionBy(*group)))
 
 
@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
                              (F.col("source_size") * float(max_copies)).alias("cap"))
     shared = _level(cells, [], share * F.sum("source_size").over(everything))
     return shared.select("source", "source_size",
-                         F.least("cap", F.col("level") * F.col("weight")).alias("target"))
+                         F.least("cap", F.coalesce("level", F.lit(0.0)) * F.col("weight")).alias("target"))
 
 
 def _cut(ranked: DataFrame, cuts: DataFrame, slice_of: Column) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +110,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float], share: float, max_
     # Odds of a random number over the odds of inclusion, brought into 0 to 1.
     draw = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     ranked = sizes.join(rates, sizes.source.eqNullSafe(rates.mixed) & (sizes.grade == rates.mixed_grade))
-    odds = draw / (1 - draw) * (1 - F.col("chance")) / F.col("chance")
+    odds = draw / (1 - draw) * F.try_divide(1 - F.col("chance"), F.col("chance"))
     ranked = work.save(ranked.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)))
                        .select("id", "source", "size", "row", "source_size", "target", "whole", "rank"))
 
