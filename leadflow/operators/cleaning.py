@@ -197,6 +197,17 @@ def fences_and_group_medians(rows: DataFrame, k: float = 1.5) -> tuple[DataFrame
     return fences, medians
 
 
+def clean_lead_rows(raw: DataFrame, formats: Sequence[str] = LEAD_DATE_FORMATS) -> DataFrame:
+    """``clean_leads`` without the repaired deal value and the outlier flag.
+
+    Each row is cleaned by itself, so a report reads and parses only the
+    columns it uses.
+    """
+    rows = blank_to_null(prepare_lead_values(dedupe_export_rows(drop_marked_duplicates(raw)), formats))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in LEADS_CLEAN.fields
+                         if f.name in rows.columns and f.name != VALUE])
+
+
 def clean_leads(raw: DataFrame, k: float = 1.5,
                 formats: Sequence[str] = LEAD_DATE_FORMATS) -> DataFrame:
     """The raw export as ``leads_clean``: one row per surviving export index,

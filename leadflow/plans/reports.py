@@ -10,7 +10,6 @@ everywhere; leads are the rows of ``clean_leads``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import cleaning, funnel, losses, models, profiling, quality, scorecards, velocity
@@ -31,14 +30,13 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export as clean leads (see ``leadflow.operators.cleaning``).
+    """The raw export as clean leads (see ``leadflow.operators.cleaning``)."""
+    return cleaning.clean_leads(raw_leads(spark, data_dir))
 
-    Kept in the session (memory, spilling to disk) so that the many reports
-    over the same folder clean it once; Spark's cache matches the plan, so
-    every call for the same folder shares the copy. For a whole reporting run
-    the refresh job writes the clean table instead.
-    """
-    return cleaning.clean_leads(raw_leads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+def lead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean leads without deal values, for reports that need none."""
+    return cleaning.clean_lead_rows(raw_leads(spark, data_dir))
 
 
 def opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +64,12 @@ def repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Funnel -------------------------------------------------------------------
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.funnel_conversion(clean_leads(spark, data_dir), opportunities(spark, data_dir),
+    return funnel.funnel_conversion(lead_rows(spark, data_dir), opportunities(spark, data_dir),
                                     stage_history(spark, data_dir))
 
 
 def lead_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.lead_status_totals(clean_leads(spark, data_dir))
+    return funnel.lead_status_totals(lead_rows(spark, data_dir))
 
 
 def stage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +81,7 @@ def stage_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.funnel_by_period(clean_leads(spark, data_dir), opportunities(spark, data_dir),
+    return funnel.funnel_by_period(lead_rows(spark, data_dir), opportunities(spark, data_dir),
                                    stage_history(spark, data_dir))
 
 
@@ -92,12 +90,12 @@ def funnel_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.funnel_by_segment(clean_leads(spark, data_dir), opportunities(spark, data_dir),
+    return funnel.funnel_by_segment(lead_rows(spark, data_dir), opportunities(spark, data_dir),
                                     stage_history(spark, data_dir))
 
 
 def monthly_lead_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.monthly_lead_cohort_funnel(clean_leads(spark, data_dir), opportunities(spark, data_dir))
+    return funnel.monthly_lead_cohort_funnel(lead_rows(spark, data_dir), opportunities(spark, data_dir))
 
 
 def opp_stage_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +129,7 @@ def top_loss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disqualification_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return losses.disqualification_reasons(clean_leads(spark, data_dir))
+    return losses.disqualification_reasons(lead_rows(spark, data_dir))
 
 
 def competitive_loss_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +143,7 @@ def loss_stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scorecards ---------------------------------------------------------------
 
 def owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.owner_scorecard(clean_leads(spark, data_dir), opportunities(spark, data_dir))
+    return scorecards.owner_scorecard(lead_rows(spark, data_dir), opportunities(spark, data_dir))
 
 
 def owner_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +155,11 @@ def owner_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_source_roi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.lead_source_roi(clean_leads(spark, data_dir), opportunities(spark, data_dir))
+    return scorecards.lead_source_roi(lead_rows(spark, data_dir), opportunities(spark, data_dir))
 
 
 def product_line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecards.product_line_revenue(clean_leads(spark, data_dir), opportunities(spark, data_dir))
+    return scorecards.product_line_revenue(lead_rows(spark, data_dir), opportunities(spark, data_dir))
 
 
 def fasttrack_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +249,7 @@ def canonicalize_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.value_counts(clean_leads(spark, data_dir))
+    return profiling.value_counts(lead_rows(spark, data_dir))
 
 
 # Quality ------------------------------------------------------------------
@@ -261,7 +259,7 @@ def drop_inverted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_records(clean_leads(spark, data_dir), opportunities(spark, data_dir),
+    return quality.orphan_records(lead_rows(spark, data_dir), opportunities(spark, data_dir),
                                   stage_history(spark, data_dir), won_deals_raw(spark, data_dir))
 
 
@@ -274,7 +272,7 @@ def final_stage_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_opportunity_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.lead_opportunity_disagreements(clean_leads(spark, data_dir), opportunities(spark, data_dir))
+    return quality.lead_opportunity_disagreements(lead_rows(spark, data_dir), opportunities(spark, data_dir))
 
 
 def late_lead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +328,18 @@ def stage_age_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.stage_age_win_model(opportunities(spark, data_dir), stage_history(spark, data_dir))
 
 
+def stage_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.stage_transition_matrix(opportunities(spark, data_dir), stage_history(spark, data_dir))
+
+
+def owner_pipeline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.owner_pipeline_coverage(opportunities(spark, data_dir))
+
+
+def lead_to_opportunity_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.lead_to_opportunity_lag(lead_rows(spark, data_dir), opportunities(spark, data_dir))
+
+
 def deal_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.deal_win_scoring(opportunities(spark, data_dir), stage_history(spark, data_dir))
 
@@ -337,7 +347,7 @@ def deal_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 # Approximate aggregates ---------------------------------------------------
 
 def approx_distinct_leads_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_leads_by_segment(clean_leads(spark, data_dir))
+    return approx.approx_distinct_leads_by_segment(lead_rows(spark, data_dir))
 
 
 def approx_deal_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ CSV_OPTIONS = {
     "quoteAll": "false",
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

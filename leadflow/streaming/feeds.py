@@ -41,10 +41,6 @@ from leadflow.functions import null_if_missing, parse_mixed_date, title_case_run
 from leadflow.operators import cleaning
 from leadflow.schemas import RAW_SCHEMAS
 
-# Watermark delay on the landing time: how far out of landing order rows of
-# the lead feed may arrive and still be checked against earlier copies.
-LANDING_DELAY = "7 days"
-
 INGESTED_COLUMNS = ["index", "lead_id", "created_date", "lead_source", "product_line", "region",
                     "nam_owner", "client_type", "deal_value_usd", "period", "lead_status",
                     "disqualified_reason", "exported_at"]
@@ -61,24 +57,23 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
     return reader.parquet(landing_dir)
 
 
-def unique_lead_rows(rows: DataFrame, delay: str = LANDING_DELAY) -> DataFrame:
-    """Each export index once: copies share index and landing time.
+def unique_lead_rows(rows: DataFrame) -> DataFrame:
+    """Each export index once, however late or out of order its copies land.
 
-    The landing time is stored without a time zone; the watermark runs on
-    its session-time-zone reading, which orders rows the same way.
+    The state holds every index seen and never expires, so no first delivery is
+    taken for a late one. Keep it in RocksDB, as ``build_session`` does.
     """
-    landed = rows.withColumn("_landed", F.col("exported_at").cast("timestamp"))
-    return landed.withWatermark("_landed", delay).dropDuplicates(["index", "_landed"]).drop("_landed")
+    return rows.dropDuplicates(["index"])
 
 
-def daily_lead_intake(rows: DataFrame, delay: str = LANDING_DELAY) -> DataFrame:
+def daily_lead_intake(rows: DataFrame) -> DataFrame:
     """Leads per (day, lead_source) over a stream of raw export rows.
 
     Marked copies are left out, each index counts once, the day is the
     parsed creation date (NULL for junk) and the source is cleaned as in
     ``clean_leads``; NULLs form their own groups.
     """
-    unique = unique_lead_rows(cleaning.drop_marked_duplicates(rows), delay)
+    unique = unique_lead_rows(cleaning.drop_marked_duplicates(rows))
     keyed = unique.select(
         parse_mixed_date(null_if_missing("created_date")).alias("day"),
         title_case_runs(null_if_missing("lead_source")).alias("lead_source"))
@@ -94,13 +89,13 @@ def won_revenue_feed(rows: DataFrame) -> DataFrame:
         F.sum("deal_value_usd").alias("won_revenue"))
 
 
-def ingested_lead_rows(rows: DataFrame, delay: str = LANDING_DELAY) -> DataFrame:
+def ingested_lead_rows(rows: DataFrame) -> DataFrame:
     """The row rules of cleaning on a stream of export rows, each index once.
 
     Rules needing the whole table (fences, imputation) are not applied, and
     the landing time is kept.
     """
-    unique = unique_lead_rows(rows, delay)
+    unique = unique_lead_rows(rows)
     out = cleaning.prepare_lead_rows(unique)
     out = cleaning.blank_to_null(cleaning.null_negatives(out))
     return out.select(*INGESTED_COLUMNS)
@@ -135,11 +130,11 @@ def start_snapshot_query(result: DataFrame, output_dir: str, checkpoint_dir: str
 
 
 def start_lead_ingestion(rows: DataFrame, table_dir: str, checkpoint_dir: str,
-                         available_now: bool = True, delay: str = LANDING_DELAY) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Append cleaned, deduplicated lead rows to the Parquet table at
     ``table_dir``. The file sink commits each batch in its metadata log, so
     readers of ``table_dir`` see every batch exactly once, across restarts."""
-    writer = (ingested_lead_rows(rows, delay).writeStream.outputMode("append")
+    writer = (ingested_lead_rows(rows).writeStream.outputMode("append")
               .format("parquet").option("path", table_dir)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
