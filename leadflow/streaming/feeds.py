@@ -14,19 +14,11 @@ Three jobs:
 * ``lead_ingestion``: the row rules of cleaning applied to every landing
   lead row, appended once per export index to a leads table.
 
-Re-delivered lead rows repeat their index and every other value, including
-``exported_at``, the landing time. The lead feed arrives in landing order,
-so deduplication keys on (index, exported_at) under a watermark on
-``exported_at``: a copy is caught while its original is in the state, or
-discarded as behind the watermark if it comes later, and the state holds
-only the rows of the last watermark delay instead of every index ever seen.
-A lead created long ago but landing now carries a recent ``exported_at``,
-so late leads are never dropped; the per-day counts have no watermark and
-keep every day's group, which is bounded by days times sources.
-
-Won-deal rows carry no landing time, so their ids are kept in the state
-without expiry (one entry per won deal, spread over the shuffle partitions);
-on a cluster the RocksDB state store provider keeps that state off the heap.
+Re-delivered lead rows repeat their index and every other value, and files may
+land months late or out of order. The index, and the id of a won deal, is
+therefore kept in the state without expiry: one entry each, spread over the
+shuffle partitions. On a cluster the RocksDB state store provider keeps that
+state off the heap.
 """
 
 from __future__ import annotations
