@@ -36,10 +36,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Most failed groups whose list is broadcast to the rows when redoing them.
-REDO_BROADCAST_GROUPS = 100_000
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal; keeps the left key columns.
@@ -141,14 +137,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     n_failed = failed.count()
     found = picked.select(*keys, "j", "n", "q")
     if n_failed:
-        # Groups whose bracket failed are recomputed with the exact built-in
-        # aggregate. Their list is broadcast only when it is known to be small.
-        if not keys:
-            redo_rows = vals
-        elif n_failed <= REDO_BROADCAST_GROUPS:
-            redo_rows = null_safe_join(vals, F.broadcast(failed), keys, "left_semi")
-        else:
-            redo_rows = null_safe_join(vals, failed, keys, "left_semi")
+        # Groups whose bracket failed are recomputed with the exact built-in aggregate.
+        redo_rows = null_safe_join(vals, failed, keys, "left_semi") if keys else vals
         redo = redo_rows.groupBy(*keys).agg(
             *[F.expr(f"percentile_disc({float(p)}) within group (order by _v)").alias(f"r{j}")
               if discrete else F.percentile(v, F.lit(float(p))).alias(f"r{j}")

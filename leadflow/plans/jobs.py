@@ -1,10 +1,9 @@
 """Jobs that write: loaders, the CSV export, catalog publishing, the owner
 backfill and the end-to-end refresh.
 
-Output goes to the caller's catalog namespace, or to a new folder under the
-cluster's shared scratch folder (``spark.checkpoint.dir``); nothing is
-written to a machine-local path. Every write replaces its target, so reruns
-and restarts after a failure never append twice.
+Tables go to the caller's catalog namespace, other output to a new folder under
+the cluster's shared scratch folder (``spark.checkpoint.dir``). Every write
+replaces its target, so reruns and restarts after a failure never append twice.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import cleaning, funnel, losses, profiling, quality, scorecards, velocity
+from leadflow.operators import (
+    cleaning, comparisons, funnel, losses, models, open_deals, profiling, quality, scorecards, velocity,
+)
 from leadflow.operators.funnel import OPP_STAGE_DETAIL_COLUMNS
 from leadflow.plans import reports
-from leadflow.session import fresh_output_dir, shared_dir
+from leadflow.session import fresh_output_dir
 from leadflow.sources import catalog
 from leadflow.sources.csv_export import read_clean_csv, write_clean_csv
 from leadflow.schemas import LEADS_CLEAN, OPPORTUNITIES, STAGE_HISTORY, WON_DEALS
@@ -92,30 +93,37 @@ def publish_crm_tables(spark: SparkSession, data_dir: str, namespace: str = DEFA
     return catalog.object_counts(spark, namespace, PUBLISHED)
 
 
-def backfill_lead_owner(leads: DataFrame, opps: DataFrame, unassigned: str = "Unassigned") -> DataFrame:
-    """Unassigned leads take the smallest non-NULL owner (byte order) of the
-    opportunities with their lead id; other leads are unchanged."""
+def found_owners(leads: DataFrame, opps: DataFrame, unassigned: str = "Unassigned") -> DataFrame:
+    """Unassigned leads whose opportunities have an owner, with the smallest
+    one (byte order) as ``nam_owner``."""
     owners = opps.where(F.col("nam_owner").isNotNull() & F.col("lead_id").isNotNull()) \
-        .groupBy(F.col("lead_id").alias("_lid")).agg(F.min("nam_owner").alias("_owner"))
-    joined = leads.join(owners, leads["lead_id"] == owners["_lid"], "left")
-    owner = F.when((F.col("nam_owner") == unassigned) & F.col("_owner").isNotNull(), F.col("_owner")) \
-        .otherwise(F.col("nam_owner"))
-    return joined.select(*[owner.alias(c) if c == "nam_owner" else F.col(c) for c in leads.columns])
+        .groupBy("lead_id").agg(F.min("nam_owner").alias("nam_owner")).where(F.col("nam_owner") != unassigned)
+    return leads.where(F.col("nam_owner") == unassigned).drop("nam_owner").join(owners, "lead_id").select(*leads.columns)
+
+
+def update_lead_owners(spark: SparkSession, opps: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> int:
+    """Give unassigned leads of ``namespace.leads_clean`` the owner of their
+    opportunity, and return how many there were.
+
+    Leads are matched by index; all others stay as they are. Without a lead to
+    change, as in a second run, the table isn't written.
+    """
+    leads = spark.table(f"`{namespace}`.`leads_clean`")
+    folder = fresh_output_dir(spark, "found-owners")
+    found_owners(leads, opps).write.parquet(folder)
+    found = spark.read.schema(leads.schema).parquet(folder)
+    n = found.count()
+    if n:
+        others = leads.join(found.select("index"), "index", "left_anti")
+        catalog.replace_table(spark, namespace, "leads_clean", others.unionByName(found))
+    return n
 
 
 def backfill_lead_owner_table(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Update ``namespace.leads_clean`` in place by index: publish the clean
-    leads of ``data_dir`` (so the table never holds another folder's rows),
-    compute the backfilled rows, cut their lineage with a reliable checkpoint
-    (so the table can be overwritten while it is the source) and replace the
-    table. A rerun finds nothing left to change."""
-    catalog.ensure_namespace(spark, namespace)
-    name = f"`{namespace}`.`leads_clean`"
-    catalog.replace_table(spark, namespace, "leads_clean", reports.clean_leads(spark, data_dir))
-    shared_dir(spark)
-    updated = backfill_lead_owner(spark.table(name), reports.opportunities(spark, data_dir)).checkpoint()
-    catalog.replace_table(spark, namespace, "leads_clean", updated)
-    return spark.table(name)
+    """Publish the clean leads of ``data_dir`` and update their owners."""
+    clean_leads_table(spark, data_dir, namespace)
+    update_lead_owners(spark, reports.opportunities(spark, data_dir), namespace)
+    return spark.table(f"`{namespace}`.`leads_clean`")
 
 
 def report_builders(leads: DataFrame, opps: DataFrame, history: DataFrame, won: DataFrame) -> dict:
@@ -156,6 +164,22 @@ def report_builders(leads: DataFrame, opps: DataFrame, history: DataFrame, won:
         "value_counts": profiling.value_counts(leads),
         "orphan_records": quality.orphan_records(leads, opps, history, won),
         "final_stage_consistency": quality.final_stage_consistency(opps, history),
+        "stage_sequence_anomalies": quality.stage_sequence_anomalies(history),
+        "lead_opportunity_disagreements": quality.lead_opportunity_disagreements(leads, opps),
+        "owner_status_counts": scorecards.owner_status_counts(opps),
+        "owner_pipeline_coverage": scorecards.owner_pipeline_coverage(opps),
+        "stale_deal_actions": velocity.stale_deal_actions(opps, history),
+        "open_deals_as_of": velocity.open_deals_as_of(opps, history),
+        "daily_stage_occupancy": velocity.daily_stage_occupancy(history),
+        "lead_to_opportunity_lag": velocity.lead_to_opportunity_lag(leads, opps),
+        "stage_transition_matrix": models.stage_transition_matrix(opps, history),
+        "stage_absorption_win_probability": models.stage_absorption_win_probability(opps, history),
+        "stage_age_win_model": models.stage_age_win_model(opps, history),
+        "deal_win_scoring": models.deal_win_scoring(opps, history),
+        "mix_adjusted_owner_win_rates": comparisons.mix_adjusted_owner_win_rates(opps),
+        "fasttrack_adjusted_effect": comparisons.fasttrack_adjusted_effect(opps),
+        "monthly_open_deal_balance": open_deals.monthly_open_deal_balance(quality.drop_inverted_dates(opps)),
+        "open_deal_revenue_forecast": open_deals.open_deal_revenue_forecast(opps, history),
     }
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import cleaning, funnel, losses, models, profiling, quality, scorecards, velocity
-from leadflow.operators import approx
+from leadflow.operators import (
+    approx, cleaning, comparisons, funnel, lead_merge, losses, models, open_deals, profiling, quality, scorecards, velocity,
+)
 from leadflow.sources import distinct_rows, read_table
 from leadflow.sources import loaders
 
@@ -344,6 +345,42 @@ def deal_win_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.deal_win_scoring(opportunities(spark, data_dir), stage_history(spark, data_dir))
 
 
+# Comparisons and open deals ------------------------------------------------
+
+def mix_adjusted_owner_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.mix_adjusted_owner_win_rates(opportunities(spark, data_dir))
+
+
+def fasttrack_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.fasttrack_adjusted_effect(opportunities(spark, data_dir))
+
+
+def won_value_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.won_value_vs_estimate(opportunities(spark, data_dir), raw_leads(spark, data_dir))
+
+
+def lead_source_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    spend = distinct_rows(read_table(spark, data_dir, "source_spend"), "source_spend")
+    return comparisons.lead_source_return_on_spend(spend, lead_rows(spark, data_dir), opportunities(spark, data_dir))
+
+
+def contact_follow_up_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_deals.contact_follow_up_actions(opportunities(spark, data_dir),
+                                                read_table(spark, data_dir, "deal_contacts"))
+
+
+def monthly_open_deal_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_deals.monthly_open_deal_balance(drop_inverted_dates(spark, data_dir))
+
+
+def open_deal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_deals.open_deal_revenue_forecast(opportunities(spark, data_dir), stage_history(spark, data_dir))
+
+
+def merge_lead_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lead_merge.merge_lead_copies(raw_leads(spark, data_dir))
+
+
 # Approximate aggregates ---------------------------------------------------
 
 def approx_distinct_leads_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

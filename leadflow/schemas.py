@@ -58,11 +58,17 @@ WON_DEALS = _struct(
     ("closed_date", DATE), ("period", S),
 )
 
+# Calls, mails and visits about a deal, and cost lines per lead source.
+DEAL_CONTACTS = _struct(("contact_id", L), ("opportunity_id", S), ("contacted_at", TS), ("direction", S), ("channel", S))
+SOURCE_SPEND = _struct(("spend_id", L), ("booked_date", DATE), ("lead_source", S), ("amount_usd", D))
+
 RAW_SCHEMAS = {
     "raw_leads": RAW_LEADS,
     "opportunities": OPPORTUNITIES,
     "stage_history": STAGE_HISTORY,
     "won_deals": WON_DEALS_RAW,
+    "deal_contacts": DEAL_CONTACTS,
+    "source_spend": SOURCE_SPEND,
 }
 
 # Keys whose equal values mark re-delivered copies of the same row.
@@ -71,6 +77,8 @@ COPY_KEYS = {
     "opportunities": ["opportunity_id"],
     "stage_history": ["opportunity_id", "stage", "entry_date"],
     "won_deals": ["opportunity_id"],
+    "deal_contacts": ["contact_id"],
+    "source_spend": ["spend_id"],
 }
 
 # Funnel stages in order, and the outcome statuses.

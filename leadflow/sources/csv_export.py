@@ -40,19 +40,3 @@ def read_clean_csv(spark: SparkSession, path: str, schema=LEADS_CLEAN) -> DataFr
     df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
     text = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
     return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
-
-
-def read_export_csv(spark: SparkSession, path: str, table: str = "raw_leads") -> DataFrame:
-    """Read a headered CSV export (a file, folder or glob) with the fixed raw
-    schema of ``table`` and the spreadsheet missing-value tokens as NULL.
-
-    The CSV reader knows a single null token, so the others are nulled after
-    the read, before any value is interpreted.
-    """
-    from leadflow.functions.missing import null_if_missing
-    from leadflow.schemas import RAW_SCHEMAS
-    schema = RAW_SCHEMAS[table]
-    df = spark.read.schema(schema).option("header", "true").option("multiLine", "true") \
-        .option("escape", '"').csv(path)
-    text = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
-    return df.withColumns({c: null_if_missing(c) for c in text})

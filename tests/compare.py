@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-CRM_TABLES = ["raw_leads", "opportunities", "stage_history", "won_deals"]
+CRM_TABLES = ["raw_leads", "opportunities", "stage_history", "won_deals", "deal_contacts", "source_spend"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
@@ -17,16 +18,18 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     for t in CRM_TABLES:
         path = os.path.join(data_dir, f"{t}.parquet").replace("'", "''")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    found = con.execute(sql)
+    # Plain Python values, which keep NULL and NaN apart.
+    return pd.DataFrame(found.fetchall(), columns=[c[0] for c in found.description], dtype=object)
 
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -50,8 +53,8 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    got = spark_df.toPandas()
-    cols = list(got.columns)
+    cols = spark_df.columns
+    got = pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=cols, dtype=object)
     assert [c.lower() for c in expected.columns] == [c.lower() for c in cols], (list(expected.columns), cols)
     expected = expected.set_axis(cols, axis=1)
     g, e = _rows(got, cols), _rows(expected, cols)

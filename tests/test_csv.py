@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from leadflow.schemas import LEADS_CLEAN
-from leadflow.sources.csv_export import read_clean_csv, read_export_csv, write_clean_csv
+from leadflow.sources.csv_export import read_clean_csv, write_clean_csv
+from leadflow.sources.csv_import import read_export_csv
 
 
 def test_raw_export_csv_nulls_missing_tokens(spark):
@@ -40,3 +43,26 @@ def test_clean_csv_round_trip(spark):
     write_clean_csv(df, out)
     back = read_clean_csv(spark, out, LEADS_CLEAN)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_import_numbers_records_across_files_and_matches_names(spark):
+    # Three small export files made up for the test, with columns in an order of their own.
+    names = ["lead_status", "lead_id", "exported_at", "created_date", "lead_source", "product_line", "region", "nam_owner",
+             "client_type", "deal_value_usd", "period", "disqualified_reason", "remark"]
+    folder = tempfile.mkdtemp(prefix="leadflow-csv-")
+    for part, ids in enumerate([["a", "b", "c"], [], ["d", " e\t"]]):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w") as file:
+            file.write(",".join(names) + "\n")
+            for i in ids:
+                file.write(f'Open,"{i}",2024-03-06 10:00:00,"two\nlines",,,,,,nan,P1,"a ""b"", c",x\n')
+    rows = read_export_csv(spark, folder).orderBy("index").collect()
+    assert [(r["index"], r.lead_id) for r in rows] == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (4, " e\t")]
+    assert {(r.created_date, r.deal_value_usd, r.disqualified_reason) for r in rows} == {("two\nlines", None, 'a "b", c')}
+
+
+def test_import_fails_without_a_column(spark):
+    folder = tempfile.mkdtemp(prefix="leadflow-csv-")
+    with open(os.path.join(folder, "export.csv"), "w") as file:
+        file.write("lead_id,region\nx,West\n")
+    with pytest.raises(ValueError, match="created_date"):
+        read_export_csv(spark, folder)
