@@ -18,7 +18,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -126,11 +126,10 @@ class WordIds(dict):
         if room := MEMO_ENTRIES - len(self):
             self.update(islice(((w, x) for w, x in self.recent.items() if len(w) <= MEMO_LENGTH), room))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text."""
-        found = []
-        for i in range(0, len(texts), 500):
-            split = [SPACES.split(t) if NOT_SPACES.search(t) else t.split() for t in texts[i:i + 500]]
+        found, texts = [], iter(texts)
+        while split := [SPACES.split(t) if NOT_SPACES.search(t) else t.split() for t in islice(texts, 500)]:
             self._learn(set().union(*split))
             found += [b"".join(map(self.__getitem__, words)) for words in split]
         self.recent = {}

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ PUNCTUATION = string.punctuation + "“”‘’„«»…–—¡¿"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Texts whose new words are worked out together.
 TEXTS_AT_ONCE = 200
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 200_000
 
 
 @dataclass(frozen=True)
@@ -101,20 +102,21 @@ class ToxicityModel:
     bias: float
     settings: Settings
 
-    def scores(self, texts: list[str], known: WordWeights | None = None) -> np.ndarray:
+    def scores(self, texts: Iterable[str], known: WordWeights | None = None) -> np.ndarray:
         """The chance that each text is toxic. ``known`` keeps words for later calls."""
         known = WordWeights(self.weights, self.settings) if known is None else known
-        size, highest = self.settings.passage_words, np.zeros(len(texts))
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [t.split() for t in texts[first:first + TEXTS_AT_ONCE]]
+        size, highest, texts = self.settings.passage_words, [], iter(texts)
+        while split := [t.split() for t in islice(texts, TEXTS_AT_ONCE)]:
             known.learn(set().union(*split))
-            for i, words in enumerate(split, first):
-                if words:
-                    values = np.fromiter(map(known.__getitem__, words), float, len(words))
-                    # Passages overlap by half, so each word has company on both sides.
-                    halves = np.add.reduceat(values, np.arange(0, len(values), size // 2))
-                    highest[i] = (halves[:-1] + halves[1:]).max() if len(halves) > 1 else halves[0]
-        return 1 / (1 + np.exp(-np.clip(self.bias + highest / size, -500, 500)))
+            for words in split:
+                if not words:
+                    highest.append(0.0)
+                    continue
+                values = np.fromiter(map(known.__getitem__, words), float, len(words))
+                # Passages overlap by half, so each word has company on both sides.
+                halves = np.add.reduceat(values, np.arange(0, len(values), size // 2))
+                highest.append((halves[:-1] + halves[1:]).max() if len(halves) > 1 else halves[0])
+        return 1 / (1 + np.exp(-np.clip(self.bias + np.array(highest, float) / size, -500, 500)))
 
     def score(self, text: Column) -> Column:
         """A column with each text's chance of being toxic. Null counts as empty."""
