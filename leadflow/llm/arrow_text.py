@@ -16,6 +16,7 @@ AT_ONCE = 64
 def _values(column: pa.Array) -> Iterator:
     for i in range(0, len(column), AT_ONCE):
         yield from column.slice(i, AT_ONCE).to_pylist()
+    pa.default_memory_pool().release_unused()  # what earlier batches took
 
 
 def as_bytes(column: pa.Array) -> Iterator[bytes]:

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, Struc
 from leadflow.llm.arrow_text import as_bytes
 from leadflow.llm.storage import Workspace
 from leadflow.llm.suffix_array import suffix_array
+from leadflow.llm.worker_memory import forget
 
 U = np.uint64
 ANCHOR = 64          # bytes whose hash makes an anchor
@@ -167,6 +168,7 @@ def repeated_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
                         .alias("data")).where(F.length("data") >= length)
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             data = [np.frombuffer(x, np.uint8) for x in batch.column(1).to_pylist()]
             digests = [hashlib.sha256(x).hexdigest() for x in data]

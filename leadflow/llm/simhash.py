@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType
 from leadflow.llm.arrow_text import as_bytes
 from leadflow.llm.components import components
 from leadflow.llm.storage import Workspace
+from leadflow.llm.worker_memory import forget
 
 BITS = 64
 SEED = 42
@@ -65,6 +66,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The fingerprint of each text as a signed 64-bit number; null counts as empty."""
     @F.arrow_udf(LongType())
     def fingerprints(texts: pa.Array) -> pa.Array:
+        forget()
         found = np.array([fingerprint(t, shingle_words) for t in as_bytes(texts)], np.uint64)
         return pa.array(found.view(np.int64))
 

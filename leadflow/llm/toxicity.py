@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
 from leadflow.llm.arrow_text import as_text
+from leadflow.llm.worker_memory import forget
 
 PUNCTUATION = string.punctuation + "“”‘’„«»…–—¡¿"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -125,6 +126,7 @@ class ToxicityModel:
         @F.arrow_udf(DoubleType())
         def scored(texts: pa.Array) -> pa.Array:
             if not known:
+                forget()
                 known.append(WordWeights(model.weights, model.settings))
             return pa.array(model.scores(as_text(texts), known[0]))
 

@@ -12,13 +12,22 @@ import types
 from collections.abc import Callable, Hashable
 
 
+def _memory() -> dict:
+    return sys.modules.setdefault("_leadflow_worker_memory", types.ModuleType("memory")).__dict__
+
+
 def remembered(key: Hashable, make: Callable[[], object]) -> object:
     """The object that ``make`` gave in this worker for the same ``key``.
 
-    A worker keeps the last object of each kind, the first part of the key.
+    A worker keeps the last object only.
     """
-    memory = sys.modules.setdefault("_leadflow_worker_memory", types.ModuleType("memory")).__dict__
-    kind, known = key[0], memory.get(key[0])
+    known = _memory().get("last")
     if known is None or known[0] != key:
-        memory[kind] = known = (key, make())
+        forget()
+        _memory()["last"] = known = (key, make())
     return known[1]
+
+
+def forget() -> None:
+    """Free what this worker remembers, for work that has no use for it."""
+    _memory().pop("last", None)
