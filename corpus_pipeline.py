@@ -34,11 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of 400 bytes that are found elsewhere.
+    """Documents without the passages of over 50 words, or of 400 bytes, that are found elsewhere.
 
-    Documents of which nothing is left are dropped.
+    The bytes catch text that has few spaces. Documents of which nothing is left are dropped.
     """
-    kept = remove_repeats(docs, length=400, as_text=True)
+    kept = remove_repeats(docs, length=400, words=51, as_text=True)
     text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
     cut = kept.withColumn("text", text).where((F.col("repeats.n_removed") == 0) | (F.length("text") > 0))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

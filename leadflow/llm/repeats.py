@@ -10,6 +10,9 @@ Where the blocks of a key differ, a suffix array over them decides. It is built
 over the numbers of 32-byte pieces, aligned to the anchor, so it is short and
 its order is still that of the bytes. Windows are equal when they lie next to
 each other in it with enough bytes in common and agree on the few bytes before.
+
+Passages can be measured in words too. Each word then counts as a code of a few
+bytes, and the search runs over the codes.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
@@ -34,6 +38,7 @@ PIECE = 32           # bytes that one symbol of the suffix array stands for
 PART = 1 << 18       # windows of a text looked at together
 BATCH = 4_000        # blocks in one suffix array, more only if one key has more
 LARGE_KEY = 20_000   # different blocks of a key above which its windows meet one by one
+WORD = 4             # bytes of a word's code
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(0, 2 ** 63, 256, U) * U(2) + U(1)
 
@@ -149,32 +154,55 @@ def repeated_windows(texts: list[bytes], leads: list[int], counts: list[int], le
     return repeated
 
 
+def word_codes(text: bytes) -> bytes:
+    """``WORD`` bytes for each word of a text, words being cut at ASCII white space."""
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh32_intdigest, words), "<u4", len(words)).tobytes()
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """Where the words of ``word_codes`` start, and the text's end. White space
+    before the first word belongs to it."""
+    data = np.frombuffer(text, np.uint8)
+    space = (data == 32) | (data >= 9) & (data <= 13)
+    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+    starts[:1] = 0
+    return np.append(starts, len(data))
+
+
 def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
 def repeated_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = 400) -> DataFrame:
+                   length: int = 400, in_words: bool = False) -> DataFrame:
     """The bytes of each different text that lie in a passage found elsewhere.
 
     Returns ``digest`` (SHA-256 of the text in hexadecimal) and ``spans``, an
     array of (start, end) that may overlap, for texts with such bytes. A
     passage is any ``length`` bytes; elsewhere is any other start, in the same
-    text too.
+    text too. With ``in_words``, a passage is any ``length`` words and the spans
+    are those of ``word_codes``.
     """
     work = Workspace(docs.sparkSession, "repeats")
+    least_bytes = 2 * length - 1 if in_words else length
+    length *= WORD if in_words else 1
+    searched = word_codes if in_words else bytes
     texts = docs.select(F.col(id_column).alias("id"), F.encode(F.coalesce(F.col(text_column), F.lit("")), "utf-8")
-                        .alias("data")).where(F.length("data") >= length)
+                        .alias("data")).where(F.length("data") >= least_bytes)
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()
         for batch in batches:
-            data = [np.frombuffer(x, np.uint8) for x in batch.column(1).to_pylist()]
-            digests = [hashlib.sha256(x).hexdigest() for x in data]
-            keys = [blocks(x, length)[0] for x in data]
+            digests, sizes, keys = [], [], []
+            for text in as_bytes(batch.column(1)):
+                data = searched(text)
+                digests.append(hashlib.sha256(text).hexdigest())
+                sizes.append(len(data))
+                keys.append(blocks(np.frombuffer(data, np.uint8), length)[0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests), pa.array([len(x) for x in data], pa.int64()),
+                [batch.column(0), pa.array(digests, pa.string()), pa.array(sizes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64()))], names=["id", "digest", "n_bytes", "keys"])
 
     id_type = docs.schema[id_column].dataType
@@ -194,7 +222,8 @@ def repeated_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
         sent: set[bytes] = set()
         for batch in batches:
             rows = []
-            for digest, data, keys in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for digest, text, keys in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                data = searched(text)
                 found = blocks(np.frombuffer(data, np.uint8), length)
                 keep = np.isin(found[0], np.array(keys))
                 for key, start, end, core in zip(*(x[keep].tolist() for x in found)):
@@ -264,7 +293,7 @@ def repeated_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
         "digest", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") - 1 + length).alias("to"))
     wholes = found.join(different.where("repeated").select("block").distinct(), "block").select(
         "digest", F.col("start").alias("from"), (F.col("start") + F.col("n") - 1 + length).alias("to"))
-    copies = first.where("copies > 1").select("digest", F.lit(0).cast("long").alias("from"), F.col("n_bytes").alias("to"))
+    copies = first.where((F.col("copies") > 1) & (F.col("n_bytes") >= length)).select("digest", F.lit(0).cast("long").alias("from"), F.col("n_bytes").alias("to"))
     spans = parts.unionByName(wholes).unionByName(copies)
     return spans.groupBy("digest").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
@@ -280,19 +309,29 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return found
 
 
-def without_spans(text: Column, spans: Column, as_text: bool = False) -> Column:
+def spans_of_words(text: bytes, spans: list[dict] | None) -> list[dict]:
+    """The bytes of the whole words in spans of ``word_codes``, with the white space after them."""
+    if not spans:
+        return []
+    starts = word_starts(text)
+    whole = ((-(-start // WORD), end // WORD) for start, end in merged(spans))
+    return [{"from": int(starts[a]), "to": int(starts[b])} for a, b in whole]
+
+
+def without_spans(text: Column, spans: Column, word_spans: Column, as_text: bool = False) -> Column:
     """A struct of ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``.
 
+    ``spans`` are those of the text's bytes, ``word_spans`` those of its words.
     ``as_text`` gives ``kept`` as text, without what is left of cut characters.
     """
     schema = StructType([StructField("kept", StringType() if as_text else BinaryType()),
                          StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
     @F.arrow_udf(schema)
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, found: pa.Array, found_words: pa.Array) -> pa.Array:
         kept, removed, counts = [], [], []
-        for data, own in zip(as_bytes(texts), found.to_pylist()):
-            runs = merged(own)
+        for data, own, words in zip(as_bytes(texts), found.to_pylist(), found_words.to_pylist()):
+            runs = merged([*(own or ()), *spans_of_words(data, words)])
             ends = [0, *(end for _, end in runs)]
             kept.append(b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in runs), len(data)])))
             removed.append(len(data) - len(kept[-1]))
@@ -302,19 +341,27 @@ def without_spans(text: Column, spans: Column, as_text: bool = False) -> Column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()),
                                            pa.array(counts, pa.int64())], ["kept", "n_removed", "n_spans"])
 
-    return cut(text, spans)
+    return cut(text, spans, word_spans)
 
 
 def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = 400, as_text: bool = False) -> DataFrame:
+                   length: int = 400, words: int | None = None, as_text: bool = False) -> DataFrame:
     """``docs`` with a column ``repeats``: what is left of each text and how much went.
 
     Every byte goes that lies in a passage of ``length`` bytes which also starts
-    anywhere else, in this text or another; matches never cross texts. See
-    ``without_spans`` for the fields. A null text is empty. A column ``repeats``
-    of ``docs`` is replaced.
+    anywhere else, in this text or another; matches never cross texts. If
+    ``words`` is given, passages of so many words go as well, however short
+    they are and whatever white space parts their words. See ``without_spans``
+    for the fields. A null text is empty. A column ``repeats`` of ``docs`` is
+    replaced.
     """
-    spans = repeated_spans(docs, id_column=id_column, text_column=text_column, length=length)
-    spans = spans.select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans"))
+    columns = {"id_column": id_column, "text_column": text_column}
+    spans = repeated_spans(docs, **columns, length=length).select(F.col("digest").alias("_digest"), F.col("spans").alias("_spans"))
+    if words:
+        by_words = repeated_spans(docs, **columns, length=words, in_words=True)
+        spans = spans.join(by_words.select(F.col("digest").alias("_digest"), F.col("spans").alias("_word_spans")), "_digest", "full")
+    else:
+        spans = spans.withColumn("_word_spans", F.lit(None).cast(spans.schema["_spans"].dataType))
     joined = docs.withColumn("_own", F.sha2(F.col(text_column), 256)).join(spans, F.col("_own") == F.col("_digest"), "left")
-    return joined.withColumn("repeats", without_spans(F.col(text_column), F.col("_spans"), as_text)).drop("_own", "_digest", "_spans")
+    cut = without_spans(F.col(text_column), F.col("_spans"), F.col("_word_spans"), as_text)
+    return joined.withColumn("repeats", cut).drop("_own", "_digest", "_spans", "_word_spans")

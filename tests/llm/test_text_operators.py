@@ -144,6 +144,36 @@ def test_repeats_against_all_windows(documents, monkeypatch, large):
         assert (found[number].n_removed, found[number].n_spans) == (sum(gone), runs)
 
 
+def test_passages_of_over_50_words_go_however_short(documents):
+    short = [f"{c}{i}" for i, c in enumerate("abcdefghijklmnopqrstuvwxyz" * 3)]
+    passage, near = " ".join(short[:51]), " ".join(short[20:70])
+    own = [words(200 + i, 70) for i in range(6)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage}", passage.replace(" ", "\n "), " " + passage + "\n",
+             f"{own[3]} {near}", f"{near} {own[4]}", own[5], None, ""]
+    assert len(passage) < 400
+    for_words = repeats.remove_repeats(documents(list(enumerate(texts))), words=51, as_text=True)
+    found = {r.doc_id: r.repeats.kept for r in for_words.collect()}
+    assert [found[i] for i in range(9)] == [f"{own[0]} {own[1]}", own[2] + "\n", "", "", *texts[4:7], "", ""]
+
+
+def test_repeated_words_against_all_windows(documents):
+    random.seed(8)
+    pool = [words(300 + i, random.randint(45, 130)).split() for i in range(12)]
+    texts = [sum((random.choice(pool)[random.randint(0, 20):random.randint(40, 130)] for _ in range(5)), []) for _ in range(30)]
+    starts: dict[tuple, int] = {}
+    for text in texts:
+        for i in range(len(text) - 50):
+            starts[tuple(text[i:i + 51])] = starts.get(tuple(text[i:i + 51]), 0) + 1
+    docs = documents([(i, " ".join(t)) for i, t in enumerate(texts)])
+    found = {r.doc_id: r.repeats.kept for r in repeats.remove_repeats(docs, length=100_000, words=51, as_text=True).collect()}
+    for number, text in enumerate(texts):
+        gone = [False] * len(text)
+        for i in range(len(text) - 50):
+            if starts[tuple(text[i:i + 51])] > 1:
+                gone[i:i + 51] = [True] * 51
+        assert found[number].split() == [w for w, g in zip(text, gone) if not g], number
+
+
 def test_toxicity_finds_held_out_insults():
     # Invented insults among invented words, the second half misspelt.
     insults = ["glorkface", "snivelwort", "drabnoggin"]
