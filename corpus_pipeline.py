@@ -19,6 +19,11 @@ from leadflow.llm.storage import Workspace
 from leadflow.llm.toxicity import train_toxicity
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A written table of ``docs`` with a key per row, ``_row``, as ids may repeat or be missing."""
+    return Workspace(spark, "rows").save(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones finds harmless."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -27,10 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each near-duplicate group: that with the lowest id, missing ids last."""
+    rows = with_row_keys(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), id_column="place", shingle_words=3, max_bits=3)
+    first = groups.where("place = component_id").select("place._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +53,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """As many copies of each document as the mix takes."""
-    mix = mix_sources(docs, weights=(5, 2, 1), share=1.5, max_copies=2)
-    copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    rows = with_row_keys(spark, docs)
+    draw_by = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text"))]
+    mix = mix_sources(rows, weights=(5, 2, 1), share=1.5, max_copies=2, id_column="_row", draw_by=draw_by)
+    copies = mix.where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

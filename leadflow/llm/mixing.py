@@ -76,14 +76,14 @@ def _cut(ranked: DataFrame, cuts: DataFrame, slice_of: Column) -> tuple[DataFram
 
 def mix_sources(docs: DataFrame, *, weights: Sequence[float], share: float, max_copies: float = 2.0,
                 id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                preference: Column | None = None, seed: int = 0) -> DataFrame:
+                preference: Column | None = None, draw_by: Sequence[Column] | None = None, seed: int = 0) -> DataFrame:
     """How many copies of each document a mix of the sources takes.
 
     See ``source_targets`` for the shares. Within a source, documents are
     expected equally often, or in proportion to ``preference``, a column with a
     few positive values such as quality grades. No document has more than
-    ``max_copies`` copies. The random draw depends on the id and ``seed`` alone,
-    so reruns agree. What a source still lacks after the last document that
+    ``max_copies`` copies. The random draw depends on ``draw_by``, which is the id
+    if not given, and ``seed`` alone, so reruns agree. What a source still lacks after the last document that
     fits goes to the one document whose size comes nearest.
 
     Returns a row per row of ``docs``: the id column, ``source``, ``size``,
@@ -93,7 +93,8 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float], share: float, max_
     work = Workspace(docs.sparkSession, "mixing")
     grade = F.lit(1.0) if preference is None else preference.cast("double")
     sizes = work.save(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-                                  n_words(F.col(text_column)).alias("size"), grade.alias("grade"))
+                                  n_words(F.col(text_column)).alias("size"), grade.alias("grade"),
+                                  F.xxhash64(*(draw_by or [F.col(id_column)]), F.lit(seed)).alias("draw"))
                       .withColumn("row", F.monotonically_increasing_id()))
     targets = source_targets(sizes, weights, share, max_copies)
     cells = sizes.groupBy("source", "grade").agg(F.sum("size").alias("cell_size"))
@@ -108,7 +109,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float], share: float, max_
         F.greatest(expected - F.floor(expected + 1e-9), F.lit(0.0)).alias("chance")))
 
     # Odds of a random number over the odds of inclusion, brought into 0 to 1.
-    draw = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    draw = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     ranked = sizes.join(rates, sizes.source.eqNullSafe(rates.mixed) & (sizes.grade == rates.mixed_grade))
     odds = draw / (1 - draw) * F.try_divide(1 - F.col("chance"), F.col("chance"))
     ranked = work.save(ranked.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)))
