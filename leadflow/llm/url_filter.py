@@ -2,8 +2,8 @@
 
 Rules decide the pages they fit. Those pages are the labelled examples for all
 others: per host, a tree over the path's segments keeps a segment as it is only
-where it is frequent and its pages are labelled unlike those of its siblings;
-variable segments and branches that don't differ become one wildcard. A page is
+where it has enough pages to tell and they are labelled unlike those of its
+siblings; tiny branches and those that don't differ become one wildcard. A page is
 blocked if its template's labelled pages are nearly all blocked, counted with
 some neutral ones so that a few examples prove nothing.
 """
@@ -24,7 +24,7 @@ class TreeSettings:
     """How the tree generalises and when a template is rejected."""
 
     depth: int = 3              # segments that have their own level; the rest of a path is one more
-    least_share: float = 0.02   # of its parent's pages, for a segment to stay as it is
+    least_pages: int = 20       # for a segment to stay as it is, however many its siblings have
     deviations: float = 3.0     # between a branch and its siblings, to tell them apart
     neutral: float = 10.0       # pages, half of them blocked, added to each template
     blocked_share: float = 0.9  # above which a template is rejected
@@ -92,7 +92,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], *, id_column
         unlike = [_differs(F.col(c), F.col(f"all_{c}"), F.col("n"), F.col("all_n"), settings.deviations)
                   for c in ("blocked", "allowed")]
         stays = (branches.join(parents, "template")
-                 .where((F.col("n") >= settings.least_share * F.col("all_n")) & (unlike[0] | unlike[1]))
+                 .where((F.col("n") >= settings.least_pages) & (unlike[0] | unlike[1]))
                  .select(F.col("template").alias("parent"), F.col("segment").alias("literal")))
         joined = placed.join(stays, (placed.template == stays.parent) & (segment == stays.literal), "left")
         step = F.when(segment.isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("literal", F.lit("*"))))

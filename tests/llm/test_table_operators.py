@@ -108,6 +108,14 @@ def test_url_rules_and_templates(spark):
     assert {r.verdict for r in found.values()} == {"allow", "block"}
 
 
+def test_a_blocked_section_among_many_leaves_the_others(spark):
+    sections = ["de", *(f"s{i}" for i in range(99))]
+    urls = [f"http://many.org/{s}/{i}" for s in sections for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, [("block", "many.org/de/")]).collect()}
+    assert [i for i, verdict in sorted(found.items()) if verdict == "block"] == list(range(60))
+
+
 def test_templates_learn_from_ruled_pages(spark):
     """Pages beside blocked ones of the same shape are blocked, a branch of its own is not."""
     urls = [f"http://shop.org/offers/{i}/a{i}" for i in range(400)] + [f"http://shop.org/help/{i}" for i in range(100)]
