@@ -28,6 +28,12 @@ class Turn(NamedTuple):
 Template = Callable[[list[Turn]], str]
 
 
+def renders_turns_apart(template: Template) -> Template:
+    """Declare that what a template makes of a turn depends on no earlier turn."""
+    template.turns_apart = True
+    return template
+
+
 def escape(text: str) -> str:
     """Keep control strings in a text from being read as such: every ``<|``
     gets a backslash inside, one more if it has some already."""
@@ -49,6 +55,7 @@ def unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
 
 
+@renders_turns_apart
 def marked_turns(turns: list[Turn]) -> str:
     """A template with a marker before and after each turn."""
     return "".join(f"<|im_start|>{escape_role(t.role)}\n{escape(t.text)}<|im_end|>\n" for t in turns)
@@ -96,17 +103,20 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, *,
     changed earlier output. Turns are ordered by their number, null last, then
     role and text. Null roles and texts are empty, null ids one conversation.
 
-    The template sees up to ``history`` earlier turns, so a conversation of any
-    length is rendered in linear time and never held whole. The result keeps
-    each conversation's rows together and in order within one partition.
+    The template sees all earlier turns, so time grows with the square of a
+    conversation's length. One declared with ``renders_turns_apart`` sees the last
+    ``history`` ones only: conversations of any length are then rendered in linear
+    time and never held whole. The result keeps each conversation's rows together
+    and in order within one partition.
     """
+    window = history if getattr(template, "turns_apart", False) else None
     id_type = turns.schema[id_column].dataType
     schema = StructType([StructField(id_column, id_type), StructField("position", LongType()),
                          StructField("formatted", StringType()), StructField("loss_start", LongType()),
                          StructField("loss_end", LongType()), StructField("rewrites", BooleanType())])
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position, earlier = object(), 0, deque(maxlen=history)
+        current, position, earlier = object(), 0, deque(maxlen=window)
         for batch in batches:
             rows = []
             for key, role, text in zip(*(c.to_pylist() for c in batch.columns)):

@@ -94,6 +94,24 @@ def test_templates_that_rewrite_history_are_noticed():
     assert not span.rewrites and span.added[span.text_start:span.text_end] == "yes"
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def strict(turns):
+        assert turns[0].role == "system" and all(t.role == ("assistant", "user")[i % 2] for i, t in enumerate(turns) if i)
+        return "".join(f"[{i} {t.role}] {t.text}\n" for i, t in enumerate(turns))
+
+    def forgetful(turns):
+        return "".join(f"{t.text}\n" for t in turns[-12:])
+
+    # Made-up turns.
+    rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], f"text {i}") for i in range(25)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(turns, strict).orderBy("position").collect()
+    assert "".join(r.formatted for r in found) == strict([chat.Turn(r[2], r[3]) for r in rows])
+    assert all(r.formatted[r.loss_start:r.loss_end] == f"text {r.position}" for r in found if r.loss_start is not None)
+    found = chat.format_conversations(turns, forgetful).orderBy("position").collect()
+    assert [r.rewrites for r in found] == [i >= 12 for i in range(25)]
+
+
 def test_url_rules_and_templates(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "bad.org/x/")]
     urls = {0: "HTTP://A.Example.NET/en/1?q", 1: "http://a.example.net/de/1#f", 2: "http://notnet/", 3: None, 4: "no scheme",
