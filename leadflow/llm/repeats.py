@@ -244,6 +244,7 @@ def repeated_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     matched = named.join(wanted.withColumnRenamed("id", "first_id"), "digest").where(F.col("id").eqNullSafe(F.col("first_id")))
     found = work.save(matched.select("digest", F.encode("text", "utf-8").alias("data"), "keys").mapInArrow(
         blocks_of, "key long, block binary, digest string, start long, n long, lead long, text binary"))
+    work.drop(keyed)
 
     # A block found in two places is repeated as a whole.
     place = F.struct("digest", "start")
@@ -295,7 +296,10 @@ def repeated_spans(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
         "digest", F.col("start").alias("from"), (F.col("start") + F.col("n") - 1 + length).alias("to"))
     copies = first.where((F.col("copies") > 1) & (F.col("n_bytes") >= length)).select("digest", F.lit(0).cast("long").alias("from"), F.col("n_bytes").alias("to"))
     spans = parts.unionByName(wholes).unionByName(copies)
-    return spans.groupBy("digest").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
+    result = work.save(spans.groupBy("digest").agg(F.collect_set(F.struct("from", "to")).alias("spans")))
+    for table in (first, found, different):  # a search after this one needs the room
+        work.drop(table)
+    return result
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
