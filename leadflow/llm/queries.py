@@ -6,18 +6,22 @@ returns one row per document, vector, page or piece.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from leadflow.llm.license_notices import MENTIONS, NOTICES, find_notices
 from leadflow.llm.line_quality import line_quality
 from leadflow.llm.mixing import mix_sources
 from leadflow.llm.packing import pack_texts
+from leadflow.llm.periodic_runs import periodic_runs
 from leadflow.llm.repeats import remove_repeats
 from leadflow.llm.simhash import near_duplicates
 from leadflow.llm.token_counts import token_counter
 from leadflow.llm.toxicity import train_toxicity
 from leadflow.llm.url_filter import filter_urls
+from leadflow.llm.vector_codes import compress_vectors
 from leadflow.llm.vector_dedup import near_vectors
 
 
@@ -90,3 +94,44 @@ def filtered_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's URL, by rules and by what they teach."""
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
     return filter_urls(_table(spark, folder, "pages"), rules)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document mentions, and those whose notices it holds."""
+    found = find_notices(_table(spark, folder, "documents"), MENTIONS | NOTICES)
+    mentions = F.filter("notices", lambda n: n["wording"].isin(list(MENTIONS)) & (F.size(n["places"]) > 0))
+    places = F.flatten(F.col("mentions")["places"])
+    notices = F.filter("notices", lambda n: n["wording"].isin(list(NOTICES)))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.withColumn("mentions", mentions).withColumn("notices", notices).select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), joined(F.col("mentions")["label"]).alias("base_labels"),
+        joined(F.concat(F.col("mentions")["label"], F.col("notices")["label"])).alias("labels"),
+        F.coalesce(F.array_max(F.concat(F.col("mentions")["containment"], F.col("notices")["containment"])), F.lit(0.0))
+        .alias("score"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of four bytes, with the error of each and of its label."""
+    coded, books = compress_vectors(_table(spark, folder, "embeddings"), keep=["label"])
+    numbers = ",".join(map(str, books.entries.ravel().tolist()))
+    per_label = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all of them and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest run, the first of equal ones.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
