@@ -82,7 +82,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs, length=400).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+        "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"),
+        # A cut may go through a character; what is left of it shows as a replacement mark.
+        F.make_valid_utf8(F.col("repeats.kept").cast("string")).alias("text"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
