@@ -1,24 +1,18 @@
-"""Exact quantiles that stay distributed.
+"""Exact quantiles that stay distributed, by counting digits.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer and merges those buffers in a single task per group, which
-does not survive a column with billions of distinct amounts or a group holding
-a third of all rows. ``exact_quantiles`` instead:
-
-1. sketches each group with ``percentile_approx`` (a fixed-size, mergeable
-   buffer with map-side partial aggregation) and takes a narrow value bracket
-   around every wanted rank;
-2. classifies every value against each bracket as below, inside or above,
-   and collapses the result to counts, so only the distinct values inside the
-   brackets (about ``2 * margin * n`` of them) survive the shuffle;
-3. walks the running counts of those values with a small window and proves
-   the wanted ranks fall inside the bracket.
-
-A bracket that fails the proof (the sketch is probabilistic only in theory)
-is recomputed with the built-in exact aggregate for that group alone. The
-small per-group results are kept and the failed brackets counted first, so
-the redo branch exists only when something failed, and the answer is exact in
-every case at the price of two passes over the values.
+aggregation buffer, which does not survive a column with billions of distinct
+amounts or a group holding a third of all rows. ``exact_quantiles`` never brings
+the values of a group together. Each value is a 64-bit number in the same order,
+read as three digits of 21 or 22 bits. The first round counts the values per
+leading digit, which shows the digit that the value of each wanted rank begins
+with; the next round counts the second digit among the values that begin so, and
+after three rounds the value itself is known. Amounts within a few powers of ten
+have some ten thousand leading digits, and no round has more than four million
+counts per group and rank, whatever the size of the table.
+
+All of it is one lazy plan. Equal values are counted first, and the rounds share
+that shuffle.
 
 Interpolation follows the usual definition: the value at position
 ``q * (n - 1)`` of the sorted values, counting from 0, interpolating linearly
@@ -28,13 +22,16 @@ smallest value with at least ``q * n`` values at or below it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bits of a value that are known after each round.
+KNOWN_BITS = (22, 43, 64)
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
@@ -54,9 +51,35 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"__rk_{k}" for k in keys])
 
 
+def with_ordered_bits(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``, a 64-bit number for each double of ``value``, in the same order.
+
+    It is the number that the double's exponent and fraction make up, negated for
+    negative values, from exact arithmetic: scaling by a power of two loses
+    nothing. Both zeros are 0.
+    """
+    v, size, exponent, half = (F.col(c) for c in (value, "_size", "_exponent", "_half"))
+
+    def power(exponent: Column) -> Column:
+        return F.pow(F.lit(2.0), exponent)
+
+    # Each step is a column of its own, so that it is computed once. The logarithm
+    # may be off by one next to a power of two.
+    steps = df.withColumn("_size", F.least(F.abs(v), F.lit(sys.float_info.max)))
+    steps = steps.withColumn("_exponent", F.greatest(F.floor(F.log2(size)).cast("int"), F.lit(-1022)))
+    steps = steps.withColumn("_exponent", exponent - F.when(size < power(exponent), 1).otherwise(0))
+    steps = steps.withColumn("_exponent", F.greatest(exponent + F.when(size / 2 >= power(exponent), 1).otherwise(0), F.lit(-1022)))
+    steps = steps.withColumn("_half", F.shiftright(52 - exponent, 1))  # two steps, as 2 ** 1074 is no double
+    whole = (size * power(half) * power(52 - exponent - half)).cast("long")
+    bits = F.when(size == 0, F.lit(0).cast("long")).when(F.abs(v) == float("inf"), F.lit(2047 << 52)) \
+        .otherwise(F.shiftleft((exponent + 1022).cast("long"), 52) + whole)
+    steps = steps.withColumn(name, bits).drop("_size", "_exponent", "_half")
+    return steps.withColumn(name, F.when(v < 0, -F.col(name)).otherwise(F.col(name)))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     keys: Sequence[str] = (), names: Sequence[str] | None = None,
-                    discrete: bool = False, accuracy: int = 10000) -> DataFrame:
+                    discrete: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
     Returns the keys, ``n`` (number of non-NULL, non-NaN values) and one
@@ -67,92 +90,52 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     """
     keys = list(keys)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    k = len(probs)
     v = F.col("_v")
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-              .where(v.isNotNull() & ~F.isnan(v)))
+    counted = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(v.isNotNull() & ~F.isnan(v))
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counted = with_ordered_bits(counted, "_v", "_bits")
 
-    margin = 4.0 / accuracy
-    grid: list[float] = []
-    for p in probs:
-        grid += [max(0.0, p - margin), min(1.0, p + margin)]
+    def leading(known_bits: int) -> Column:
+        return F.shiftright("_bits", 64 - known_bits)
 
+    # The ranks (from 0) whose values are wanted, in a group of _n values.
     n = F.col("_n")
-    sketch = vals.groupBy(*keys).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, grid, accuracy).alias("_a"),
-    )
-    targets = []
-    for j, p in enumerate(probs):
+    ranks = []
+    for p in probs:
+        if discrete:
+            ranks.append(F.greatest(F.ceil(F.lit(float(p)) * n) - 1, F.lit(0)))
+        else:
+            ranks += [F.floor(F.lit(float(p)) * (n - 1)), F.ceil(F.lit(float(p)) * (n - 1))]
+
+    # Windows run over counts per digit only.
+    def running(*partition: str) -> Column:
+        return F.sum("_c").over(Window.partitionBy(*partition).orderBy("_digits")
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    first = counted.groupBy(*keys, leading(KNOWN_BITS[0]).alias("_digits")).agg(F.sum("_c").alias("_c"))
+    first = first.withColumns({"_n": F.sum("_c").over(Window.partitionBy(*keys)), "_end": running(*keys)})
+    inside = F.filter(F.array(*[F.struct(F.lit(i).alias("_j"), r.cast("long").alias("_rank")) for i, r in enumerate(ranks)]),
+                      lambda r: (r["_rank"] < F.col("_end")) & (r["_rank"] >= F.col("_end") - F.col("_c")))
+    found = first.select(*keys, "_n", "_digits", (F.col("_end") - F.col("_c")).alias("_before"), F.inline(inside))
+    for before, now in zip(KNOWN_BITS, KNOWN_BITS[1:]):
+        among = counted.select(*keys, "_v", "_bits", "_c", leading(before).alias("_digits"))
+        among = null_safe_join(among, found, [*keys, "_digits"])
+        per_digit = among.groupBy(*keys, "_j", "_rank", "_n", "_before", leading(now).alias("_digits")).agg(
+            F.sum("_c").alias("_c"), F.min("_v").alias("_v"))
+        per_digit = per_digit.withColumn("_end", F.col("_before") + running(*keys, "_j"))
+        found = per_digit.where((F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_c"))).select(
+            *keys, "_n", "_digits", (F.col("_end") - F.col("_c")).alias("_before"), "_j", "_rank",
+            *["_v"] * (now == 64))
+
+    def at(j: int) -> Column:
+        return F.max(F.when(F.col("_j") == j, v))
+
+    quantiles = []
+    for i, (p, name) in enumerate(zip(probs, names)):
         if discrete:
-            r_lo = F.greatest(F.ceil(F.lit(float(p)) * n) - 1, F.lit(0)).cast("long")
-            r_hi, frac = r_lo, F.lit(0.0)
+            quantiles.append(at(i).alias(name))
         else:
-            pos = F.lit(float(p)) * (n - 1)
-            r_lo, r_hi = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-            frac = pos - F.floor(pos)
-        targets.append(F.struct(
-            F.lit(j).alias("j"), r_lo.alias("r_lo"), r_hi.alias("r_hi"),
-            frac.cast("double").alias("frac"), F.col("_a")[2 * j].alias("lo"),
-            F.col("_a")[2 * j + 1].alias("hi"),
-        ))
-    # Pass 2: one row per value and target, collapsed at once by the partial
-    # aggregate to (side of the bracket, value if inside, count).
-    per_target = sketch.where(n > 0).select(*keys, F.array(*targets).alias("_t"))
-    sides = null_safe_join(vals, per_target, keys).select(
-        *keys, F.explode(F.transform("_t", lambda t: F.struct(
-            t["j"].alias("j"), t["r_lo"].alias("r_lo"), t["r_hi"].alias("r_hi"),
-            t["frac"].alias("frac"),
-            F.when(v < t["lo"], -1).when(v > t["hi"], 1).otherwise(0).alias("side"),
-            F.when((v >= t["lo"]) & (v <= t["hi"]), v).alias("x"),
-        ))).alias("s")).select(*keys, "s.*")
-    tkeys = keys + ["j", "r_lo", "r_hi", "frac"]
-    counted = sides.groupBy(*tkeys, "side", "x").agg(F.count(F.lit(1)).alias("c"))
-
-    # Running counts in value order: below-bracket count first, then inside.
-    w = (Window.partitionBy(*keys, "j").orderBy("side", "x")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    walk = counted.withColumn("rank_end", F.sum("c").over(w))
-    is_in = F.col("side") == 0
-    rank_end = F.col("rank_end")
-    picked = walk.groupBy(*tkeys).agg(
-        F.sum("c").alias("n"),
-        F.sum(F.when(F.col("side") == -1, F.col("c")).otherwise(0)).alias("below"),
-        F.min(F.when(is_in & (rank_end > F.col("r_lo")), F.col("x"))).alias("lo_x"),
-        F.min(F.when(is_in & (rank_end > F.col("r_hi")), F.col("x"))).alias("hi_x"),
-        F.max(F.when(is_in, rank_end)).alias("top"),
-    )
-    proven = F.coalesce((F.col("below") <= F.col("r_lo")) & (F.col("top") > F.col("r_hi")),
-                        F.lit(False))
-    q: Column = F.col("lo_x") if discrete else \
-        F.col("lo_x") + F.col("frac") * (F.col("hi_x") - F.col("lo_x"))
-    picked = picked.select(*keys, "j", "n", F.when(proven, q).alias("q"), proven.alias("ok"))
-
-    # The sketch and the bracket walk hold one row per group (and wanted
-    # rank): keep them, so the rows are classified once, and count the
-    # brackets that failed their proof before deciding how to redo them.
-    sketch.persist(StorageLevel.MEMORY_AND_DISK)
-    picked = picked.persist(StorageLevel.MEMORY_AND_DISK)
-    failed = picked.where(~F.col("ok")).select(*keys).distinct()
-    n_failed = failed.count()
-    found = picked.select(*keys, "j", "n", "q")
-    if n_failed:
-        # Groups whose bracket failed are recomputed with the exact built-in aggregate.
-        redo_rows = null_safe_join(vals, failed, keys, "left_semi") if keys else vals
-        redo = redo_rows.groupBy(*keys).agg(
-            *[F.expr(f"percentile_disc({float(p)}) within group (order by _v)").alias(f"r{j}")
-              if discrete else F.percentile(v, F.lit(float(p))).alias(f"r{j}")
-              for j, p in enumerate(probs)])
-        redo = redo.select(*keys, F.explode(F.array(*[
-            F.struct(F.lit(j).alias("j"), F.col(f"r{j}").cast("double").alias("q"))
-            for j in range(k)])).alias("s")).select(*keys, "s.j", F.lit(None).cast("long").alias("n"), "s.q")
-        found = found.unionByName(redo)
-
-    wide = found.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("j") == j, F.col("q"))).alias(name) for j, name in enumerate(names)])
-    if keys:
-        return wide
-    # A global quantile always has one row, even over no values.
-    one = sketch.select(F.col("_n").alias("n"))
-    return one.crossJoin(F.broadcast(wide.drop("n")))
+            place = F.lit(float(p)) * (F.max("_n") - 1)
+            share = place - F.floor(place)
+            quantiles.append(F.when(share == 0, at(2 * i)).otherwise(at(2 * i) + share * (at(2 * i + 1) - at(2 * i))).alias(name))
+    return found.groupBy(*keys).agg(F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("n"), *quantiles)

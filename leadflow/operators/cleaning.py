@@ -17,13 +17,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import (
     LEAD_DATE_FORMATS, exact_quantiles, null_if_missing, parse_mixed_date, title_case_runs,
 )
+from leadflow.functions.copies import drop_copies
 from leadflow.functions.quantiles import null_safe_join
 from leadflow.schemas import LEADS_CLEAN, RAW_LEADS
 
@@ -52,9 +52,8 @@ def dedupe_export_rows(raw: DataFrame) -> DataFrame:
     """One row per export index.
 
     A re-delivered row repeats its index and every other value, so keeping
-    one row per index is exact. Grouping by the index alone hashes one
-    column instead of whole rows (some carry long rep notes), and lets the
-    scan read only the columns a report uses.
+    one row per index is exact. Only the index column and the few repeated rows
+    are shuffled, and the scan reads only the columns a report uses.
     """
     return raw.dropDuplicates(["index"])
 
@@ -169,32 +168,29 @@ def pre_repair_values(raw: DataFrame) -> DataFrame:
     return rows.withColumn(VALUE, F.when(~F.isnan(VALUE), F.col(VALUE)))
 
 
-def fences_and_group_medians(rows: DataFrame, k: float = 1.5) -> tuple[DataFrame, DataFrame]:
-    """The outlier fences (over every value, negatives included) and the
-    imputation medians (non-negative values per (client_type, product_line),
-    both keys non-NULL), from one shared quantile computation: each row
-    contributes to the global scope and to its group's scope."""
+def repair_values(rows: DataFrame, k: float = 1.5) -> DataFrame:
+    """Negative deal values become NULL, NULL ones take the median of their
+    client type and product line, and values outside the fences are flagged.
+
+    The fences come from every value, negatives included, and the medians from
+    the non-negative ones with both keys. One quantile computation gives both:
+    each row counts for the whole table and for its group. Its result, a number
+    per group, reaches the rows as the value of a subquery that runs once.
+    """
     v = F.col(VALUE)
-    ct, pl = IMPUTE_KEYS
-    keyed = F.col(ct).isNotNull() & F.col(pl).isNotNull()
-    scopes = F.array(
-        F.struct(F.lit(0).alias("scope"), F.lit(None).cast("string").alias(ct),
-                 F.lit(None).cast("string").alias(pl), v.alias("v")),
-        F.struct(F.lit(1).alias("scope"), F.col(ct).alias(ct), F.col(pl).alias(pl),
-                 F.when(keyed & (v >= 0), v).alias("v")),
-    )
-    stacked = rows.select(F.explode(scopes).alias("s")).select("s.*") \
-        .where((F.col("scope") == 0) | keyed)
-    q = exact_quantiles(stacked, "v", [0.25, 0.5, 0.75], keys=["scope", ct, pl],
-                        names=["q1", "q2", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    overall = q.where(F.col("scope") == 0)
-    one = rows.sparkSession.range(1).select()
-    fences = one.join(F.broadcast(overall), how="left").select(
-        (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
-        (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
-    medians = q.where(F.col("scope") == 1).select(ct, pl, F.col("q2").alias("median_deal_value"))
-    return fences, medians
+    group = F.struct(*IMPUTE_KEYS)
+    keyed = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in IMPUTE_KEYS])
+    scopes = F.array(F.struct(F.lit(None).cast(rows.select(group).schema[0].dataType).alias("group"), v.alias("v")),
+                     F.struct(F.when(keyed & (v >= 0), group).alias("group"), F.when(keyed & (v >= 0), v).alias("v")))
+    stacked = rows.select(F.inline(F.when(keyed & (v >= 0), scopes).otherwise(F.slice(scopes, 1, 1))))
+    q = exact_quantiles(stacked, "v", [0.25, 0.5, 0.75], keys=["group"], names=["q1", "q2", "q3"])
+    overall, iqr = F.col("group").isNull(), F.col("q3") - F.col("q1")
+    found = q.agg(F.max(F.when(overall, F.col("q1") - k * iqr)).alias("low"), F.max(F.when(overall, F.col("q3") + k * iqr)).alias("high"),
+                  F.map_from_entries(F.collect_list(F.when(~overall, F.struct("group", "q2")))).alias("medians"))
+    found = found.select(F.struct("*")).scalar()
+    value = F.coalesce(F.when(v >= 0, v), F.when(keyed, F.try_element_at(found["medians"], group)))
+    return rows.withColumn(VALUE, value).withColumn(
+        OUTLIER_FLAG, F.coalesce((v < found["low"]) | (v > found["high"]), F.lit(False)))
 
 
 def clean_lead_rows(raw: DataFrame, formats: Sequence[str] = LEAD_DATE_FORMATS) -> DataFrame:
@@ -212,17 +208,10 @@ def clean_leads(raw: DataFrame, k: float = 1.5,
                 formats: Sequence[str] = LEAD_DATE_FORMATS) -> DataFrame:
     """The raw export as ``leads_clean``: one row per surviving export index,
     in the 13 clean columns (``exported_at`` is dropped)."""
-    # Marked copies go before the shuffle that removes re-delivered rows; the
-    # per-value parsing runs after it, spread over the shuffle partitions.
-    # Fences, medians and the rows all read the prepared rows, so they are
-    # kept (memory, spilling to disk) and the export is scanned once.
-    rows = dedupe_export_rows(drop_marked_duplicates(raw))
-    rows = prepare_lead_values(rows, formats).persist(StorageLevel.MEMORY_AND_DISK)
-    fences, medians = fences_and_group_medians(rows, k)
-    repaired = null_negatives(rows)
-    imputed = impute_group_median(repaired, medians)
-    flagged = flag_iqr_outliers(imputed, fences)
-    out = blank_to_null(flagged)
+    # The fences and medians read three columns of the export, and the rows are
+    # cleaned as they are read again.
+    rows = prepare_lead_values(dedupe_export_rows(drop_marked_duplicates(raw)), formats)
+    out = blank_to_null(repair_values(rows, k))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in LEADS_CLEAN.fields])
 
 

@@ -10,6 +10,8 @@ import random
 import numpy as np
 import pytest
 
+from leadflow.functions.copies import drop_copies
+from leadflow.functions.quantiles import with_ordered_bits
 from leadflow.functions import (
     exact_quantiles, null_if_missing, parse_day_first_date, parse_mixed_date, pct, title_case_runs,
 )
@@ -94,3 +96,24 @@ def test_exact_global_quantiles_and_empty_input(spark):
         assert r[0][f"q{i}"] == pytest.approx(_linear(vals, p))
     empty = exact_quantiles(df.where("v < 0"), "v", [0.5]).collect()
     assert len(empty) == 1 and empty[0]["n"] == 0 and empty[0]["q0"] is None
+
+
+def test_ordered_bits_follow_the_order_of_doubles(spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 2 ** 63, 20_000, np.int64).view(float)
+    edges = [0.0, 5e-324, 2.2250738585072014e-308, 1.7976931348623157e308, math.inf, 1.0, 3.0, 0.1]
+    edges += [2.0 ** e * f for e in range(-1074, 1023, 7) for f in (1.0, 1 - 2 ** -53, 1 + 2 ** -52)]
+    values = np.concatenate([values[~np.isnan(values)], edges])
+    values = np.concatenate([values, -values])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    want = np.abs(values).view(np.int64) * np.where(values < 0, -1, 1)
+    assert [r[0] for r in with_ordered_bits(df, "v", "bits").select("bits").collect()] == want.tolist()
+
+
+def test_drop_copies_keeps_one_row_per_key(spark):
+    rows = [(i % 900, str(i % 900)) for i in range(1000)] + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "k long, text string").repartition(7)
+    want = sorted(((i, str(i)) for i in range(900)), key=str) + [(None, None)]
+    for bits in (1 << 16, 64):  # the smaller filter has every bit set
+        assert sorted(map(tuple, drop_copies(df, ["k"], bits).collect()), key=str) == sorted(want, key=str)
+    assert drop_copies(df.where("false"), ["k"]).count() == 0
