@@ -55,7 +55,7 @@ def dedupe_export_rows(raw: DataFrame) -> DataFrame:
     one row per index is exact. Only the index column and the few repeated rows
     are shuffled, and the scan reads only the columns a report uses.
     """
-    return raw.dropDuplicates(["index"])
+    return drop_copies(raw, ["index"])
 
 
 def null_missing_tokens(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

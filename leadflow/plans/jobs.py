@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import (
-    cleaning, comparisons, funnel, losses, models, open_deals, profiling, quality, scorecards, velocity,
+    approx, cleaning, comparisons, funnel, losses, models, open_deals, profiling, quality, scorecards, velocity,
 )
 from leadflow.operators.funnel import OPP_STAGE_DETAIL_COLUMNS
 from leadflow.plans import reports
@@ -79,18 +79,30 @@ PUBLISHED = {"leads_clean": "table", "opportunities": "table", "stage_history":
              "won_deals": "table", "opp_stage_detail": "view"}
 
 
-def publish_crm_tables(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Publish clean leads, the three loaded tables and the reporting view in
-    ``namespace`` (created if absent); returns each object's row count."""
-    catalog.ensure_namespace(spark, namespace)
+# Opportunities and what belongs to them join by this key.
+BUCKETED = {name: "opportunity_id" for name in ("opportunities", "stage_history", "won_deals")}
+
+
+def stage_crm_tables(publisher: catalog.Publisher, data_dir: str) -> dict[str, DataFrame]:
+    """Write the clean leads and the three loaded tables for the next commit."""
+    spark = publisher.spark
     loaded_opps, _ = reports.loaded_opportunities(spark, data_dir)
     loaded_history, _ = reports.loaded_stage_history(spark, data_dir)
-    catalog.replace_table(spark, namespace, "leads_clean", reports.clean_leads(spark, data_dir))
-    catalog.replace_table(spark, namespace, "opportunities", loaded_opps)
-    catalog.replace_table(spark, namespace, "stage_history", loaded_history)
-    catalog.replace_table(spark, namespace, "won_deals", reports.loaded_won_deals(spark, data_dir))
-    catalog.replace_view(spark, namespace, "opp_stage_detail", opp_stage_detail_sql(namespace))
-    return catalog.object_counts(spark, namespace, PUBLISHED)
+    tables = {"leads_clean": reports.clean_leads(spark, data_dir), "opportunities": loaded_opps,
+              "stage_history": loaded_history, "won_deals": reports.loaded_won_deals(spark, data_dir)}
+    return publisher.stage(tables, BUCKETED)
+
+
+def publish_crm_tables(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE,
+                       publisher: catalog.Publisher | None = None) -> DataFrame:
+    """Publish clean leads, the three loaded tables and the reporting view in
+    ``namespace`` (created if absent); returns each object's row count. A caller
+    that publishes often passes its own ``publisher``, which can remove old versions."""
+    publisher = publisher or catalog.Publisher(spark, namespace)
+    stage_crm_tables(publisher, data_dir)
+    publisher.commit()
+    catalog.replace_view(spark, publisher.namespace, "opp_stage_detail", opp_stage_detail_sql(publisher.namespace))
+    return catalog.object_counts(spark, publisher.namespace, PUBLISHED)
 
 
 def found_owners(leads: DataFrame, opps: DataFrame, unassigned: str = "Unassigned") -> DataFrame:
@@ -180,24 +192,60 @@ def report_builders(leads: DataFrame, opps: DataFrame, history: DataFrame, won:
         "fasttrack_adjusted_effect": comparisons.fasttrack_adjusted_effect(opps),
         "monthly_open_deal_balance": open_deals.monthly_open_deal_balance(quality.drop_inverted_dates(opps)),
         "open_deal_revenue_forecast": open_deals.open_deal_revenue_forecast(opps, history),
+        "stage_entry_forecast": open_deals.stage_entry_forecast(opps, history),
+        "intervention_thresholds": velocity.intervention_thresholds(opps, history),
+        "revenue_change_causes": comparisons.revenue_change_causes(leads, opps),
+        "open_lead_scoring": models.open_lead_scoring(leads),
+        "drop_inverted_dates": quality.drop_inverted_dates(opps),
+        "describe_all": profiling.describe_all(leads),
+        "preview_rows": profiling.preview_rows(leads),
+        "sparsest_groups": profiling.sparsest_groups(leads),
+        "approx_distinct_leads_by_segment": approx.approx_distinct_leads_by_segment(leads),
+        "approx_deal_value_quantiles": approx.approx_deal_value_quantiles(leads),
+    }
+
+
+def extract_reports(spark: SparkSession, data_dir: str) -> dict:
+    """The reports on the extracts themselves, on contacts and on spend."""
+    return {
+        "won_deals_reconciliation": reports.won_deals_reconciliation(spark, data_dir),
+        "late_lead_rows": reports.late_lead_rows(spark, data_dir),
+        "contact_follow_up_actions": reports.contact_follow_up_actions(spark, data_dir),
+        "follow_up_rule_backtest": reports.follow_up_rule_backtest(spark, data_dir),
+        "lead_source_return_on_spend": reports.lead_source_return_on_spend(spark, data_dir),
+        "won_value_vs_estimate": reports.won_value_vs_estimate(spark, data_dir),
+        "merge_lead_copies": reports.merge_lead_copies(spark, data_dir),
+        "null_counts": reports.null_counts(spark, data_dir),
+        "distinct_values": reports.distinct_values(spark, data_dir),
+        "duplicate_keys": reports.duplicate_keys(spark, data_dir),
+        "canonicalize_by_keyword": reports.canonicalize_by_keyword(spark, data_dir),
+        "iqr_fences": reports.iqr_fences(spark, data_dir),
+        "positive_median": reports.positive_median(spark, data_dir),
+        "group_medians": reports.group_medians(spark, data_dir),
+        "value_histogram": reports.value_histogram(spark, data_dir),
+        "value_density": reports.value_density(spark, data_dir),
+        "box_stats": reports.box_stats(spark, data_dir),
+        "approx_group_medians": reports.approx_group_medians(spark, data_dir),
     }
 
 
 def refresh_funnel_reports(spark: SparkSession, data_dir: str, namespace: str = "crm_reports") -> DataFrame:
-    """Raw files to published reports: clean, load and publish, then compute
-    every report from the published tables and store each as
+    """Raw files to published reports: clean and load, then compute every report
+    from the tables so written and publish all of it at once, reports as
     ``namespace.report_<name>``. Returns the stored flagship funnel row.
 
-    Each step replaces its output, so a run that stopped part way is simply
-    run again; reports read the published tables, so a rerun on unchanged
-    input rewrites identical tables.
+    A run that stops part way leaves the tables and reports of the last one, and is
+    simply run again; a rerun on unchanged input publishes identical tables.
     """
-    publish_crm_tables(spark, data_dir, namespace)
-    t = {n: spark.table(f"`{namespace}`.`{n}`") for n in ["leads_clean", "opportunities", "stage_history",
-                                                          "won_deals"]}
-    for name, df in report_builders(t["leads_clean"], t["opportunities"], t["stage_history"],
-                                    t["won_deals"]).items():
-        catalog.replace_table(spark, namespace, f"report_{name}", df)
+    publisher = catalog.Publisher(spark, namespace)
+    t = stage_crm_tables(publisher, data_dir)
+    found = report_builders(t["leads_clean"], t["opportunities"], t["stage_history"], t["won_deals"])
+    found |= extract_reports(spark, data_dir)
+    found["lead_audit_rows"] = profiling.lead_audit_rows(reports.export_rows(spark, data_dir), t["leads_clean"])
+    found["table_shapes"] = profiling.table_shapes({**reports.extracts(spark, data_dir), "leads_clean": t["leads_clean"]})
+    publisher.stage({f"report_{name}": df for name, df in found.items()})
+    publisher.commit()
+    catalog.replace_view(spark, namespace, "opp_stage_detail", opp_stage_detail_sql(namespace))
     return spark.table(f"`{namespace}`.`report_funnel_conversion`")
 
 

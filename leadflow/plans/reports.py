@@ -185,11 +185,12 @@ def win_rate_by_deal_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiling ----------------------------------------------------------------
 
+def extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in ["raw_leads", "opportunities", "stage_history", "won_deals"]}
+
+
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = {name: read_table(spark, data_dir, name)
-              for name in ["raw_leads", "opportunities", "stage_history", "won_deals"]}
-    tables["leads_clean"] = clean_leads(spark, data_dir)
-    return profiling.table_shapes(tables)
+    return profiling.table_shapes({**extracts(spark, data_dir), "leads_clean": clean_leads(spark, data_dir)})
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,6 +382,26 @@ def merge_lead_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_merge.merge_lead_copies(raw_leads(spark, data_dir))
 
 
+def stage_entry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_deals.stage_entry_forecast(opportunities(spark, data_dir), stage_history(spark, data_dir))
+
+
+def follow_up_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_deals.follow_up_rule_backtest(opportunities(spark, data_dir), read_table(spark, data_dir, "deal_contacts"))
+
+
+def intervention_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.intervention_thresholds(opportunities(spark, data_dir), stage_history(spark, data_dir))
+
+
+def revenue_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.revenue_change_causes(lead_rows(spark, data_dir), opportunities(spark, data_dir))
+
+
+def open_lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.open_lead_scoring(clean_leads(spark, data_dir))
+
+
 # Approximate aggregates ---------------------------------------------------
 
 def approx_distinct_leads_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,12 @@ def test_drop_copies_keeps_one_row_per_key(spark):
     for bits in (1 << 16, 64):  # the smaller filter has every bit set
         assert sorted(map(tuple, drop_copies(df, ["k"], bits).collect()), key=str) == sorted(want, key=str)
     assert drop_copies(df.where("false"), ["k"]).count() == 0
+
+
+def test_drop_copies_shuffles_keys_and_repeated_rows_only(spark):
+    df = spark.range(100).selectExpr("id % 90 AS k", "repeat('long text', 50) AS text")
+    union = drop_copies(df, ["k"])._jdf.queryExecution().optimizedPlan()
+    unique, repeated = (union.children().apply(i).toString() for i in range(2))
+    rows, marks = unique.split("Aggregate", 1)
+    assert "repeat" in rows or "long text" in rows
+    assert "long text" not in marks and "Aggregate" in repeated

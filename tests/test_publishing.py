@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from leadflow.operators import funnel, quality
 from leadflow.plans import jobs, reports
 from leadflow.sources import catalog
 
@@ -30,3 +31,79 @@ def test_second_owner_update_changes_nothing(spark, odd_dir):
     files = spark.table("publishing_test.leads_clean").inputFiles()
     assert jobs.update_lead_owners(spark, opps, "publishing_test") == 0
     assert spark.table("publishing_test.leads_clean").inputFiles() == files
+
+
+def names_in(spark, namespace: str) -> set[str]:
+    return {t.name for t in spark.catalog.listTables(namespace)}
+
+
+def test_a_run_stopped_half_way_shows_only_old_tables(spark):
+    old = {"a": spark.range(3), "b": spark.range(4)}
+    publisher = catalog.Publisher(spark, "all_at_once")
+    publisher.stage(old)
+    assert not names_in(spark, "all_at_once")
+    publisher.commit()
+    stopped = catalog.Publisher(spark, "all_at_once")
+    stopped.stage({"a": spark.range(30)})
+    with pytest.raises(Exception, match="stop here"):
+        stopped.stage({"b": spark.range(5).select(F.raise_error(F.lit("stop here")).cast("long").alias("id"))})
+    assert [spark.table(f"all_at_once.{t}").count() for t in "ab"] == [3, 4]
+
+
+def test_the_next_publisher_completes_a_switch(spark, monkeypatch):
+    catalog.replace_table(spark, "completed", "a", spark.range(3))
+    publisher = catalog.Publisher(spark, "completed")
+    publisher.stage({"a": spark.range(30), "b": spark.range(40)})
+    with monkeypatch.context() as stopping:
+        stopping.setattr(publisher, "_switch", lambda current: None)  # as if the program ended here
+        publisher.commit()
+    assert spark.table("completed.a").count() == 3
+    catalog.Publisher(spark, "completed")
+    assert [spark.table(f"completed.{t}").count() for t in "ab"] == [30, 40]
+
+
+def test_old_versions_go_and_the_rest_stays(spark):
+    publisher = catalog.Publisher(spark, "versions")
+    catalog.replace_table(spark, "versions", "other", spark.range(2))
+    files = []
+    for n in (1, 2, 3):
+        publisher.stage({"a": spark.range(n)})
+        publisher.commit()
+        files.append(spark.table("versions.a").inputFiles())
+    assert publisher.remove_old_versions(keep=2).collect() == [("a", 2, 1, 3)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(*files[0])
+    assert [spark.read.parquet(*f).count() for f in files[1:]] == [2, 3]
+    assert publisher.remove_old_versions(keep=2).collect() == [("a", 2, 0, 3)]
+    assert publisher.remove_old_versions(keep=0).collect() == [("a", 1, 1, 3)]
+    assert spark.table("versions.other").count() == 2
+
+
+def test_published_tables_join_without_a_shuffle(spark, odd_dir):
+    jobs.publish_crm_tables(spark, odd_dir, "bucketed")
+    opps, history = spark.table("bucketed.opportunities"), spark.table("bucketed.stage_history")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        reached = funnel.stage_reach(opps, history)
+        plan = reached._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Exchange" not in plan[plan.index("Join"):]
+        want = reports.stage_reach(spark, odd_dir).collect()
+        assert reached.collect() == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+# Reports on what the namespace holds, or that only hand on a table.
+NOT_STORED = {"opp_stage_detail", "clean_leads"}
+
+
+def test_every_report_is_stored(spark, odd_dir):
+    jobs.refresh_funnel_reports(spark, odd_dir, "all_reports")
+    stored = {n.removeprefix("report_") for n in names_in(spark, "all_reports") if n.startswith("report_")}
+    own = {name for name, f in vars(reports).items() if callable(f) and getattr(f, "__module__", "") == reports.__name__}
+    inputs = {"raw_leads", "export_rows", "lead_rows", "opportunities", "stage_history", "won_deals_raw", "pre_repair_values",
+              "repaired_rows", "extracts", "loaded_opportunities", "loaded_stage_history", "loaded_won_deals"}
+    assert stored == own - inputs - NOT_STORED
+    kept = spark.table("all_reports.report_drop_inverted_dates")
+    assert kept.count() == quality.drop_inverted_dates(reports.opportunities(spark, odd_dir)).count()
