@@ -230,7 +230,7 @@ def group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparsest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.sparsest_groups(clean_leads(spark, data_dir))
+    return profiling.sparsest_groups(repaired_rows(spark, data_dir), imputed=True)
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,12 +47,15 @@ def build_session(master: str | None = None, app_name: str = "leadflow",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder (``spark.checkpoint.dir``).
 
-    When the session names none, a private temporary folder is created and
-    registered as the checkpoint folder, so later calls agree.
+    When a session on one machine names none, a private temporary folder is
+    created and registered as the checkpoint folder, so later calls agree. On a
+    cluster that is an error, as executors can't see the folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="leadflow-")
         spark.conf.set("spark.checkpoint.dir", configured)

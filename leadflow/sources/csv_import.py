@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from leadflow.functions.missing import null_if_missing
 from leadflow.schemas import RAW_SCHEMAS
@@ -20,10 +19,11 @@ CSV_OPTIONS = {
 def read_export_csv(spark: SparkSession, path: str, table: str = "raw_leads") -> DataFrame:
     """Read a CSV export (a file, folder or glob) as the raw table ``table``.
 
-    Columns are matched by header name, in any order; further ones are ignored
-    and a missing one raises ``ValueError``. Missing-value tokens become NULL
-    in every column. An export without the column ``index`` is numbered from 0
-    in the order of its files' names and the records in them.
+    Columns are matched by header name, in any order; further ones are ignored,
+    and a missing one raises ``ValueError``. Files with another header than the
+    first one's make the job fail. Missing-value tokens become NULL in every
+    column. An export without the column ``index`` is numbered from 0 in the order
+    of its files' names, numbers in them by size, and the records in them.
     """
     schema = RAW_SCHEMAS[table]
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
@@ -31,27 +31,56 @@ def read_export_csv(spark: SparkSession, path: str, table: str = "raw_leads") ->
     missing = [c for c in schema.names if c not in header and not (numbered and c == "index")]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    records = spark.read.schema(StructType([StructField(c, StringType()) for c in header])).options(**CSV_OPTIONS).csv(path)
-    if numbered:
-        records = _number_records(spark, records)
-    return records.select(*[
-        (F.col(f.name) if numbered and f.name == "index" else null_if_missing(f.name)).cast(f.dataType).alias(f.name)
-        for f in schema.fields])
+    places = [f"_{i}" for i in range(len(header))]
+    parsed = csv_records(spark, path).withColumn("record", F.from_csv("text", ", ".join(f"{p} STRING" for p in places), CSV_OPTIONS))
+    names = F.array(*[F.col("record")[p] for p in places])
+    other = F.raise_error(F.concat(F.lit("another header in "), "file")).cast("boolean")
+    rows = parsed.where(F.when(F.col("position") > 0, True).when(names == F.array(*map(F.lit, header)), False).otherwise(other))
+    return rows.select(*[
+        (F.col("index") if numbered and f.name == "index" else null_if_missing(F.col("record")[f"_{header.index(f.name)}"]))
+        .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _number_records(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Add ``index``, a record's position in the whole export.
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, each as one text, read by as many tasks as their size asks for.
 
-    One task reads a file from start to end, so ids that grow within a task
-    give the position in the file; the sizes of the files before it do the
-    rest. The records are written once with these ids, which thus can't change
-    if a task runs again.
+    A task that starts in the middle of a file can't know whether it starts within
+    a quoted field, where a line break ends no record. So lines are read as they
+    are and their quotes counted: a line starts a record if the quotes before it in
+    the file are even. Sums per part of a file tell each part how it starts.
+
+    Returns ``file``, ``position`` (in the file, its header being 0), ``index`` (in
+    all files, without headers) and ``text``. Empty lines are no records.
     """
-    folder = fresh_output_dir(spark, "csv-import")
-    records.select("*", F.col("_metadata.file_path").alias("_file"),
-                   F.monotonically_increasing_id().alias("_id")).write.parquet(folder)
-    kept = spark.read.parquet(folder)
-    files = kept.groupBy("_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_records"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # over one row per file
-    starts = files.select("_file", (F.coalesce(F.sum("_records").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    return kept.join(starts, "_file").withColumn("index", F.col("_id") + F.col("_shift"))
+    folder = fresh_output_dir(spark, "csv-lines")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    # Written once, so that places in the files can't change if a task runs again.
+    spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), quotes.alias("quotes")).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+
+    # Windows over parts see a row per part; those over lines stay within a part.
+    digits_by_size = F.transform(F.regexp_extract_all("file", F.lit(r"(\d+|\D+)")), lambda x: F.when(
+        x.rlike(r"^\d"), F.lpad(x, 20, "0")).otherwise(x))
+    in_file = Window.partitionBy("file").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "block").agg(F.sum("quotes").alias("in_part"))
+    parts = parts.select("file", "block", (F.coalesce(F.sum("in_part").over(before), F.lit(0)) % 2).alias("open"))
+    in_part = Window.partitionBy("file", "block").orderBy("line")
+    so_far = F.coalesce(F.sum("quotes").over(in_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    split = lines.join(F.broadcast(parts), ["file", "block"]).withColumn("starts", (F.col("open") + so_far) % 2 == 0)
+    split = split.where(~F.col("starts") | (F.col("value") != "")).select(
+        "file", "block", "line", "value", F.count_if("starts").over(in_part).alias("place"))
+
+    # The number of records before each part; lines before a part's first record belong to the last one before it.
+    counts = split.groupBy("file", "block").agg(F.max("place").alias("records"))
+    first = counts.select("file", "block", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("earlier"))
+    whole = split.join(F.broadcast(first), ["file", "block"]).groupBy(
+        "file", (F.col("earlier") + F.col("place") - 1).alias("position")).agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("line", "value")))["value"], "\n").alias("text"))
+    earlier_files = Window.orderBy(digits_by_size, "file").rowsBetween(Window.unboundedPreceding, -1)  # over a row per file
+    offsets = counts.groupBy("file").agg((F.sum("records") - 1).alias("records")).select(
+        "file", F.coalesce(F.sum("records").over(earlier_files), F.lit(0)).alias("offset"))
+    return whole.join(F.broadcast(offsets), "file").select(
+        "file", "position", (F.col("offset") + F.col("position") - 1).alias("index"), "text")

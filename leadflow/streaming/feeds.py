@@ -94,18 +94,33 @@ def ingested_lead_rows(rows: DataFrame) -> DataFrame:
 
 
 def _snapshot_writer(output_dir: str):
-    """foreachBatch sink that replaces ``output_dir`` with the batch.
+    """foreachBatch sink that writes each batch as a new snapshot in ``output_dir``.
 
     Used with complete output mode, where each batch is the whole result (a
-    table bounded by its group domain). Re-running a batch after a failure
-    rewrites the same snapshot, so the sink is idempotent.
+    table bounded by its group domain). Readers take the latest finished
+    snapshot, so they never find a half-written one. Re-running a batch after a
+    failure writes its snapshot again. Of the snapshots of this run, the last two
+    stay.
     """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        del batch_id
-        batch.write.mode("overwrite").parquet(output_dir)
+        folder = f"{output_dir}/snapshot-{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        while len(written) > 2:
+            path, files = _hadoop_path(batch.sparkSession, written.pop(0))
+            files.delete(path, True)
     return write
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def start_snapshot_query(result: DataFrame, output_dir: str, checkpoint_dir: str,
                          name: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Run a streaming aggregate and keep its latest complete result in
@@ -144,7 +159,9 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def read_snapshot(spark: SparkSession, output_dir: str, schema) -> DataFrame:
     """The latest complete result written by ``start_snapshot_query``."""
-    return spark.read.schema(schema).parquet(output_dir)
+    path, files = _hadoop_path(spark, f"{output_dir}/snapshot-*/_SUCCESS")
+    finished = sorted(s.getPath().getParent().toString() for s in files.globStatus(path))
+    return spark.read.schema(schema).parquet(finished[-1])
 
 
 def job_dirs(base_dir: str) -> dict[str, str]:

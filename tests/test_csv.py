@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
 import pytest
 
-from leadflow.schemas import LEADS_CLEAN
+from leadflow.schemas import LEADS_CLEAN, RAW_SCHEMAS
 from leadflow.sources.csv_export import read_clean_csv, write_clean_csv
-from leadflow.sources.csv_import import read_export_csv
+from leadflow.sources.csv_import import csv_records, read_export_csv
 
 
 def test_raw_export_csv_nulls_missing_tokens(spark):
@@ -66,3 +67,36 @@ def test_import_fails_without_a_column(spark):
         file.write("lead_id,region\nx,West\n")
     with pytest.raises(ValueError, match="created_date"):
         read_export_csv(spark, folder)
+
+
+def test_one_file_is_read_by_several_tasks(spark):
+    # A made-up export of one file whose fields hold line breaks, quotes and what looks like a header.
+    names = [f.name for f in RAW_SCHEMAS["raw_leads"] if f.name != "index"]
+    folder = tempfile.mkdtemp(prefix="leadflow-csv-")
+    notes = ["plain", 'a "quoted" word', "two\nlines", "\n\n", ",".join(names), '"\n"', "x" * 900 + "\n" + "y" * 900]
+    with open(os.path.join(folder, "export-9.csv"), "w", newline="") as file:
+        writer = csv.writer(file, lineterminator="\n")
+        writer.writerow(names)
+        for i in range(3000):
+            writer.writerow([f"L{i}" if n == "lead_id" else notes[i % 7] if n == "disqualified_reason" else "" for n in names])
+    with open(os.path.join(folder, "export-10.csv"), "w") as file:
+        file.write(",".join(names) + "\nlast" + "," * (len(names) - 1) + "\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert csv_records(spark, folder).sparkSession.read.text(folder).rdd.getNumPartitions() > 20
+        rows = read_export_csv(spark, folder).orderBy("index").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert [r["index"] for r in rows] == list(range(3001))
+    assert [(r.lead_id, r.disqualified_reason) for r in rows] == [(f"L{i}", notes[i % 7]) for i in range(3000)] + [("last", None)]
+
+
+def test_import_fails_for_files_with_different_headers(spark):
+    names = [f.name for f in RAW_SCHEMAS["raw_leads"]]
+    folder = tempfile.mkdtemp(prefix="leadflow-csv-")
+    for part, columns in enumerate([names, names[::-1]]):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w") as file:
+            file.write(",".join(columns) + "\n" + "," * (len(names) - 1) + "\n")
+    with pytest.raises(Exception, match="another header"):
+        read_export_csv(spark, folder).collect()
