@@ -19,6 +19,8 @@ from leadflow.llm.storage import Workspace
 
 # Slices of the rank per step; two steps leave a source's documents in 2 ** 24 slices.
 SLICES = 1 << 12
+# Documents of about one size that may fill what a source lacks in the end.
+OFFERS = 16
 
 
 def n_words(text: Column) -> Column:
@@ -81,17 +83,18 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float], share: float, max_
 
     See ``source_targets`` for the shares. Within a source, documents are
     expected equally often, or in proportion to ``preference``, a column with a
-    few positive values such as quality grades. No document has more than
-    ``max_copies`` copies. The random draw depends on ``draw_by``, which is the id
-    if not given, and ``seed`` alone, so reruns agree. What a source still lacks after the last document that
-    fits goes to the one document whose size comes nearest.
+    few positive values such as quality grades; a missing grade counts as 1. No
+    document has more than ``max_copies`` copies. The random draw depends on
+    ``draw_by``, which is the id if not given, and ``seed`` alone, so reruns agree.
+    What a source still lacks when the next document is too long goes to a few
+    shorter ones that fit.
 
     Returns a row per row of ``docs``: the id column, ``source``, ``size``,
     ``source_size``, ``target``, ``copies`` and ``taken`` (words). Null texts
     are empty, null sources are one source, equal rows are separate documents.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    grade = F.lit(1.0) if preference is None else preference.cast("double")
+    grade = F.lit(1.0) if preference is None else F.coalesce(F.nanvl(preference.cast("double"), F.lit(1.0)), F.lit(1.0))
     sizes = work.save(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                                   n_words(F.col(text_column)).alias("size"), grade.alias("grade"),
                                   F.xxhash64(*(draw_by or [F.col(id_column)]), F.lit(seed)).alias("draw"))
@@ -135,9 +138,17 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float], share: float, max_
 
     placed = ranked.join(ends, ranked.source.eqNullSafe(ends.mixed), "left").withColumn(
         "chosen", F.coalesce(F.struct("rank", "row") <= F.col("end"), F.lit(False)) & F.col("rank").isNotNull())
-    nearest = (placed.where("rank is not null and not chosen and size > 0 and size < 2 * lacking").groupBy("source")
-               .agg(F.min_by("row", F.struct(F.abs(F.col("size") - F.col("lacking")), "rank", "row")).alias("filler"))
-               .select("filler"))
+    # The first few documents of each range of sizes are on offer, the largest first.
+    in_range = Window.partitionBy("source", F.floor(4 * F.log2("size"))).orderBy("rank", "row")
+    offers = (placed.where("rank is not null and not chosen and size > 0 and size <= lacking")
+              .withColumn("place", F.row_number().over(in_range)).where(F.col("place") <= OFFERS)
+              .groupBy("source", "lacking").agg(F.array_sort(F.collect_list(F.struct(
+                  (-F.col("size")).alias("less"), "rank", "row"))).alias("offers")))
+    none = F.struct(F.col("lacking").cast("double").alias("lacking"), F.array().cast("array<bigint>").alias("rows"))
+    fitting = F.aggregate("offers", none, lambda so_far, offer: F.when(-offer["less"] <= so_far["lacking"], F.struct(
+        (so_far["lacking"] + offer["less"]).cast("double").alias("lacking"),
+        F.concat(so_far["rows"], F.array(offer["row"])).alias("rows"))).otherwise(so_far))
+    nearest = offers.select(F.explode(fitting["rows"]).alias("filler"))
     copies = F.col("whole") + F.when(F.col("chosen") | F.col("filler").isNotNull(), 1).otherwise(0)
     return (placed.join(nearest, placed.row == nearest.filler, "left")
             .withColumn("copies", copies.cast("long"))

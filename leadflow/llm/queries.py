@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from leadflow.llm.license_notices import MENTIONS, NOTICES, find_notices
 from leadflow.llm.line_quality import line_quality
-from leadflow.llm.mixing import mix_sources
+from leadflow.llm.mixing import mix_sources, n_words
 from leadflow.llm.packing import pack_texts
 from leadflow.llm.periodic_runs import periodic_runs
 from leadflow.llm.repeats import remove_repeats
@@ -57,8 +57,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The words that each document gives to a mix of half as many words again,
-    its sources weighted 5, 2 and 1 in turn."""
-    return mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, max_copies=2)
+    its sources weighted 5, 2 and 1 in turn. Fragments of under 50 words are
+    taken half as often as other documents."""
+    docs = _table(spark, folder, "documents")
+    grade = F.when(n_words(F.col("text")) < 50, 0.5).otherwise(1.0)
+    return mix_sources(docs, weights=(5, 2, 1), share=1.5, max_copies=2, preference=grade)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -366,6 +366,9 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
         spans = spans.join(by_words.select(F.col("digest").alias("_digest"), F.col("spans").alias("_word_spans")), "_digest", "full")
     else:
         spans = spans.withColumn("_word_spans", F.lit(None).cast(spans.schema["_spans"].dataType))
-    joined = docs.withColumn("_own", F.sha2(F.col(text_column), 256)).join(spans, F.col("_own") == F.col("_digest"), "left")
-    cut = without_spans(F.col(text_column), F.col("_spans"), F.col("_word_spans"), as_text)
-    return joined.withColumn("repeats", cut).drop("_own", "_digest", "_spans", "_word_spans")
+    # The caller's columns stay together, so that none can clash with those of the search.
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.col(text_column), 256).alias("_own"))
+    joined = rows.join(spans, F.col("_own") == F.col("_digest"), "left")
+    cut = without_spans(F.col("row")[text_column], F.col("_spans"), F.col("_word_spans"), as_text)
+    return joined.select("row", cut.alias("repeats")).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c != "repeats"], "repeats")

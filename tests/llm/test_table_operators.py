@@ -43,6 +43,16 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert abs(found.taken.sum() - 6000) <= 3 and abs(found[odd].copies.mean() / found[~odd].copies.mean() - 4) < 0.8
 
 
+def test_missing_grades_and_long_documents(spark):
+    # A small source whose long documents rarely fit what it lacks.
+    rows = [(i, "w " * (3000 if i % 9 == 0 else 1 + i * 7 % 200), "small", None if i % 3 else 2.0) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, grade double")
+    for share in (0.3, 0.7, 1.1, 1.6):
+        found = mix_sources(docs, weights=(1,), share=share, preference=docs.grade).toPandas()
+        assert len(found) == len(rows) and (found.taken <= 2 * found["size"]).all()
+        assert abs(found.taken.sum() - found.target[0]) < 0.01 * found.target[0], share
+
+
 def test_near_vectors_against_all_pairs(spark):
     random = np.random.default_rng(4)
     centres = random.normal(size=(12, 16))

@@ -190,3 +190,11 @@ def test_toxicity_finds_held_out_insults():
     right = [(s >= 0.5) == bool(y) for s, y in zip(scores, labels[300:])]
     assert np.mean(right) > 0.9 and scores[-1] < 0.5
     assert fit([], []).scores(["x"])[0] == 0.5
+
+
+def test_repeats_leave_clashing_columns_alone(spark):
+    passage = words(77, 100)
+    docs = spark.createDataFrame([(i, passage, 1, "own", "x", "y") for i in range(2)],
+                                 "doc_id long, text string, _spans int, row string, _own string, repeats string")
+    found = repeats.remove_repeats(docs).collect()
+    assert [(r._spans, r.row, r._own, bytes(r.repeats.kept)) for r in found] == [(1, "own", "x", b"")] * 2
