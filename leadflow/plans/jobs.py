@@ -2,8 +2,9 @@
 backfill and the end-to-end refresh.
 
 Tables go to the caller's catalog namespace, other output to a new folder under
-the cluster's shared scratch folder (``spark.checkpoint.dir``). Every write
-replaces its target, so reruns and restarts after a failure never append twice.
+the cluster's shared scratch folder (``spark.checkpoint.dir``) or one that the
+caller names, which must not exist yet. So reruns and restarts after a failure
+never append twice, and no files but a job's own are replaced.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ DEFAULT_NAMESPACE = "crm"
 
 
 def _write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def load_opportunities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

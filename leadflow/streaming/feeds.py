@@ -24,6 +24,7 @@ state off the heap.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,17 +99,16 @@ def _snapshot_writer(output_dir: str):
 
     Used with complete output mode, where each batch is the whole result (a
     table bounded by its group domain). Readers take the latest finished
-    snapshot, so they never find a half-written one. Re-running a batch after a
-    failure writes its snapshot again. Of the snapshots of this run, the last two
-    stay.
+    snapshot, so they never find a half-written one. A batch that runs again after
+    a failure gets a snapshot of its own with the same rows. Of the snapshots of
+    this run, the last two stay.
     """
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{output_dir}/snapshot-{batch_id:012d}"
-        batch.write.mode("overwrite").parquet(folder)
-        if folder not in written:
-            written.append(folder)
+        folder = f"{output_dir}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(folder)
+        written.append(folder)
         while len(written) > 2:
             path, files = _hadoop_path(batch.sparkSession, written.pop(0))
             files.delete(path, True)
