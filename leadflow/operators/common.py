@@ -31,24 +31,36 @@ def stage_rank(col: str = "stage") -> Column:
     return expr
 
 
+def deals_in(df: DataFrame) -> Column:
+    """How many deals a row stands for: one, or ``deals`` in a table of counted
+    deals (see ``leadflow.operators.deal_counts``)."""
+    return F.col("deals") if "deals" in df.columns else F.lit(1)
+
+
+def count_deals(df: DataFrame, condition: Column | None = None) -> Column:
+    """The number of deals of a group, or of those that meet the condition."""
+    n = deals_in(df)
+    return F.sum(n if condition is None else F.when(condition, n).otherwise(0)).cast("long")
+
+
 def shares(df: DataFrame, keys: Sequence[str], within: Sequence[str], count: str,
            share: str, scale: int) -> DataFrame:
-    """Count rows per ``keys`` and the share of each count within ``within``.
+    """Count deals per ``keys`` and the share of each count within ``within``.
 
     The window runs over the aggregated rows only (one row per key), so even
     an unpartitioned share is a handful of rows in one task.
     """
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count))
+    counted = df.groupBy(*keys).agg(count_deals(df).alias(count))
     total = F.sum(count).over(Window.partitionBy(*within))
     return counted.withColumn(share, pct(F.col(count), total, scale))
 
 
 def outcome_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Won, lost and total rows per ``keys``, and the win rate (2 places)."""
+    """Won, lost and total deals per ``keys``, and the win rate (2 places)."""
     out = df.groupBy(*keys).agg(
-        F.count_if(is_won()).alias("won_opps"),
-        F.count_if(is_lost()).alias("lost_opps"),
-        F.count(F.lit(1)).alias("total_opportunities"),
+        count_deals(df, is_won()).alias("won_opps"),
+        count_deals(df, is_lost()).alias("lost_opps"),
+        count_deals(df).alias("total_opportunities"),
     )
     return out.withColumn("win_rate", pct("won_opps", "total_opportunities", 2))
 
