@@ -118,8 +118,8 @@ def update_lead_owners(spark: SparkSession, opps: DataFrame, namespace: str = DE
     """Give unassigned leads of ``namespace.leads_clean`` the owner of their
     opportunity, and return how many there were.
 
-    Leads are matched by index; all others stay as they are. Without a lead to
-    change, as in a second run, the table isn't written.
+    Leads are matched by index; all others stay as they are. Only the parts of the
+    table that hold such leads are written, none of them in a second run.
     """
     leads = spark.table(f"`{namespace}`.`leads_clean`")
     folder = fresh_output_dir(spark, "found-owners")
@@ -127,16 +127,17 @@ def update_lead_owners(spark: SparkSession, opps: DataFrame, namespace: str = DE
     found = spark.read.schema(leads.schema).parquet(folder)
     n = found.count()
     if n:
-        others = leads.join(found.select("index"), "index", "left_anti")
-        catalog.replace_table(spark, namespace, "leads_clean", others.unionByName(found))
+        catalog.Publisher(spark, namespace).replace_rows("leads_clean", found, "index")
     return n
 
 
 def backfill_lead_owner_table(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Publish the clean leads of ``data_dir`` and update their owners."""
-    clean_leads_table(spark, data_dir, namespace)
+    """Publish the clean leads of ``data_dir``, laid out in parts, and update their owners."""
+    publisher = catalog.Publisher(spark, namespace)
+    publisher.stage({"leads_clean": reports.clean_leads(spark, data_dir)}, part_by={"leads_clean": "index"})
+    publisher.commit()
     update_lead_owners(spark, reports.opportunities(spark, data_dir), namespace)
-    return spark.table(f"`{namespace}`.`leads_clean`")
+    return spark.table(f"`{namespace}`.`leads_clean`").select(LEADS_CLEAN.names)
 
 
 def report_builders(leads: DataFrame, opps: DataFrame, history: DataFrame, won: DataFrame) -> dict:

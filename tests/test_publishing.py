@@ -33,6 +33,46 @@ def test_second_owner_update_changes_nothing(spark, odd_dir):
     assert spark.table("publishing_test.leads_clean").inputFiles() == files
 
 
+def files_by_part(spark, table: str) -> dict[int, set[str]]:
+    found = spark.table(table).select(catalog.PART, F.col("_metadata.file_path").alias("file")).distinct().collect()
+    return {p: {r.file for r in found if r[0] == p} for p in {r[0] for r in found}}
+
+
+def test_an_owner_update_writes_only_parts_with_changed_leads(spark, odd_dir):
+    jobs.backfill_lead_owner_table(spark, odd_dir, "in_parts")
+    table = "in_parts.leads_clean"
+    before, rows = files_by_part(spark, table), {r["index"]: r for r in spark.table(table).collect()}
+    assert len(before) > 2
+    lead = next(r for r in rows.values() if r.nam_owner == "Unassigned" and r.lead_id)
+    same_id = {i for i, r in rows.items() if r.lead_id == lead.lead_id and r.nam_owner == "Unassigned"}
+    # A made-up deal whose owner was not known before.
+    opps = spark.createDataFrame([(lead.lead_id, "Someone New")], "lead_id string, nam_owner string")
+    assert jobs.update_lead_owners(spark, opps, "in_parts") == len(same_id)
+    after = files_by_part(spark, table)
+    assert {p for p in before if before[p] != after[p]} == {rows[i][catalog.PART] for i in same_id}
+    now = {r["index"]: r for r in spark.table(table).collect()}
+    assert now.keys() == rows.keys() and {i for i in rows if now[i] != rows[i]} == same_id
+    assert now[lead["index"]].nam_owner == "Someone New"
+
+
+def test_replaced_rows_with_null_keys_and_later_versions(spark):
+    publisher = catalog.Publisher(spark, "replaced_rows")
+    schema = "k long, v string"
+    publisher.stage({"t": spark.createDataFrame([(None, "a"), (1, "b"), (2, "c"), (3, "d")], schema)})
+    publisher.commit()
+    publisher.replace_rows("t", spark.createDataFrame([(None, "x")], schema), "k")  # lays the table out in parts
+    table = spark.table("replaced_rows.t")
+    new = table.where("k = 2").withColumn("v", F.lit("y")).collect()
+    publisher.replace_rows("t", spark.createDataFrame(new, table.schema), "k")
+    assert sorted((r.k or 0, r.v) for r in spark.table("replaced_rows.t").collect()) == [(0, "x"), (1, "b"), (2, "y"), (3, "d")]
+    # Parts that were not replaced belong to the current version, so they stay.
+    assert publisher.remove_old_versions(keep=1).collect() == [("t", 1, 1, 4)]
+    publisher.stage({"t": spark.createDataFrame([(5, "e")], schema)}, part_by={"t": "k"})
+    publisher.commit()
+    assert [r.v for r in spark.table("replaced_rows.t").collect()] == ["e"]
+    assert publisher.remove_old_versions(keep=1).collect() == [("t", 1, 1, 1)]
+
+
 def names_in(spark, namespace: str) -> set[str]:
     return {t.name for t in spark.catalog.listTables(namespace)}
 
