@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from leadflow.llm.components import components
 from leadflow.llm.storage import Workspace
@@ -74,9 +74,11 @@ def near_vectors(vectors: DataFrame, *, id_column: str = "vec_id", vector_column
     values = F.col("vector")
     sound = (F.size(values) > 0) & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(values, lambda x: x != 0)
+    # Single-precision input stays so until it is compared, which halves what is shuffled.
+    number = "float" if vectors.schema[vector_column].dataType == T.ArrayType(T.FloatType()) else "double"
     # Adding 0 turns a negative zero into a plain one, so equal vectors group together.
     rows = work.save(vectors.select(F.col(id_column).alias("id"), F.transform(
-        F.col(vector_column).cast("array<double>"), lambda x: x + F.lit(0.0)).alias("vector"))
+        F.col(vector_column).cast(f"array<{number}>"), lambda x: x + F.lit(0.0).cast(number)).alias("vector"))
         .withColumn("vector", F.when(F.coalesce(sound, F.lit(False)), values))
         .withColumn("digest", F.xxhash64("vector")))
     classes = work.save(rows.where("vector is not null").groupBy("vector").agg(
