@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,46 +46,77 @@ def read_export_csv(spark: SparkSession, path: str, table: str = "raw_leads") ->
         .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _placed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each line its number in its part of the file, the quotes in it and before
+    it, and the records begun up to it: if the part starts outside quotes, and within."""
+    part, line, before, outside, within = None, 0, 0, 0, 0
+    for batch in batches:
+        file, block = batch["file"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
+        quotes = pc.count_substring(batch["value"], '"').to_numpy().astype("int64")
+        filled = pc.binary_length(batch["value"]).to_numpy() > 0
+        found = np.zeros((4, len(block)), "int64")
+        cuts = [0, *(np.flatnonzero((np.diff(file) != 0) | (np.diff(block) != 0)) + 1), len(block)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            here = batch["file"][int(start)].as_py(), block[start]
+            if here != part:
+                part, line, before, outside, within = here, 0, 0, 0, 0
+            here = slice(start, end)
+            found[0, here] = line + np.arange(end - start)
+            found[1, here] = before + np.cumsum(quotes[here]) - quotes[here]
+            even = found[1, here] % 2 == 0
+            found[2, here] = outside + np.cumsum(even & filled[here])
+            found[3, here] = within + np.cumsum(~even & filled[here])
+            line, before = line + end - start, int(found[1, end - 1] + quotes[end - 1])
+            outside, within = int(found[2, end - 1]), int(found[3, end - 1])
+        yield pa.RecordBatch.from_arrays(
+            [batch["value"], batch["file"], batch["block"], pa.array(quotes), *map(pa.array, found)],
+            ["value", "file", "block", "quotes", "line", "before", "outside", "within"])
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of CSV files, each as one text, read by as many tasks as their size asks for.
 
     A task that starts in the middle of a file can't know whether it starts within
     a quoted field, where a line break ends no record. So lines are read as they
     are and their quotes counted: a line starts a record if the quotes before it in
-    the file are even. Sums per part of a file tell each part how it starts.
+    the file are even. Sums per part of a file tell each part how it starts. Only
+    the lines of records that go over several are shuffled.
 
     Returns ``file``, ``position`` (in the file, its header being 0), ``index`` (in
     all files, without headers) and ``text``. Empty lines are no records.
     """
     folder = fresh_output_dir(spark, "csv-lines")
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    # Written once, so that places in the files can't change if a task runs again.
+    # Written once, as another read may cut the files into other parts.
     spark.read.text(path, lineSep="\n").select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), quotes.alias("quotes")).write.parquet(folder)
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")).mapInArrow(
+        _placed_lines, "value string, file string, block long, quotes long, line long, before long, outside long, within long"
+    ).write.option("compression", "zstd").parquet(folder)
     lines = spark.read.parquet(folder)
 
-    # Windows over parts see a row per part; those over lines stay within a part.
+    # These windows see a row per part or file.
     digits_by_size = F.transform(F.regexp_extract_all("file", F.lit(r"(\d+|\D+)")), lambda x: F.when(
         x.rlike(r"^\d"), F.lpad(x, 20, "0")).otherwise(x))
-    in_file = Window.partitionBy("file").orderBy("block")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    parts = lines.groupBy("file", "block").agg(F.sum("quotes").alias("in_part"))
-    parts = parts.select("file", "block", (F.coalesce(F.sum("in_part").over(before), F.lit(0)) % 2).alias("open"))
-    in_part = Window.partitionBy("file", "block").orderBy("line")
-    so_far = F.coalesce(F.sum("quotes").over(in_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    split = lines.join(F.broadcast(parts), ["file", "block"]).withColumn("starts", (F.col("open") + so_far) % 2 == 0)
-    split = split.where(~F.col("starts") | (F.col("value") != "")).select(
-        "file", "block", "line", "value", F.count_if("starts").over(in_part).alias("place"))
-
-    # The number of records before each part; lines before a part's first record belong to the last one before it.
-    counts = split.groupBy("file", "block").agg(F.max("place").alias("records"))
-    first = counts.select("file", "block", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("earlier"))
-    whole = split.join(F.broadcast(first), ["file", "block"]).groupBy(
-        "file", (F.col("earlier") + F.col("place") - 1).alias("position")).agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("line", "value")))["value"], "\n").alias("text"))
-    earlier_files = Window.orderBy(digits_by_size, "file").rowsBetween(Window.unboundedPreceding, -1)  # over a row per file
-    offsets = counts.groupBy("file").agg((F.sum("records") - 1).alias("records")).select(
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = Window.orderBy(digits_by_size, "file").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "block").agg(F.sum("quotes").alias("in_part"), F.max("outside").alias("outside"),
+                                               F.max("within").alias("within"))
+    parts = parts.withColumn("open", F.coalesce(F.sum("in_part").over(before), F.lit(0)) % 2 == 1)
+    parts = parts.withColumn("records", F.when(F.col("open"), F.col("within")).otherwise(F.col("outside")))
+    parts = parts.withColumn("earlier", F.coalesce(F.sum("records").over(before), F.lit(0)))
+    files = parts.groupBy("file").agg((F.sum("records") - 1).alias("records")).select(
         "file", F.coalesce(F.sum("records").over(earlier_files), F.lit(0)).alias("offset"))
-    return whole.join(F.broadcast(offsets), "file").select(
-        "file", "position", (F.col("offset") + F.col("position") - 1).alias("index"), "text")
+    parts = parts.join(F.broadcast(files), "file").select("file", "block", "open", "earlier", "offset")
+
+    # Lines before a part's first record belong to the last one before it.
+    place = F.when(F.col("open"), F.col("within")).otherwise(F.col("outside"))
+    starts = F.col("open") == (F.col("before") % 2 == 1)
+    placed = lines.join(F.broadcast(parts), ["file", "block"]).where(~starts | (F.col("value") != "")).select(
+        "file", "block", "line", "value", (F.col("earlier") + place - 1).alias("position"), "offset",
+        (starts & (F.col("quotes") % 2 == 0)).alias("whole"))
+    index = (F.col("offset") + F.col("position") - 1).alias("index")
+    joined = placed.where(~F.col("whole")).groupBy("file", "position", "offset").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("block", "line", "value")))["value"], "\n").alias("text"))
+    return placed.where("whole").select("file", "position", index, F.col("value").alias("text")).unionByName(
+        joined.select("file", "position", index, "text"))

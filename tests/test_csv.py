@@ -100,3 +100,20 @@ def test_import_fails_for_files_with_different_headers(spark):
             file.write(",".join(columns) + "\n" + "," * (len(names) - 1) + "\n")
     with pytest.raises(Exception, match="another header"):
         read_export_csv(spark, folder).collect()
+
+
+def test_records_on_one_line_stay_where_they_are_read(spark):
+    # A made-up export; one record of it goes over two lines.
+    folder = tempfile.mkdtemp(prefix="leadflow-csv-")
+    with open(os.path.join(folder, "export.csv"), "w") as file:
+        file.write("id,remark\n" + "".join(f'{i},"two\nlines"\n' if i == 700 else f"{i},one line\n" for i in range(2000)))
+    usual = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = csv_records(spark, folder)
+        whole = [r["index"] for r in found.where("text NOT LIKE '%two%'").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", usual)
+    assert sorted(whole) == [-1, *range(700), *range(701, 2000)]  # the header comes before the first record
+    assert sum(b != a + 1 for a, b in zip(whole, whole[1:])) < 20
+    assert [(r["index"], r.text) for r in found.where("text LIKE '%two%'").collect()] == [(700, '700,"two\nlines"')]
