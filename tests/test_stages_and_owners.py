@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from leadflow.operators import funnel, models, scorecards, velocity
+from leadflow.operators import funnel, models, quality, scorecards, velocity
 from leadflow.plans import reports
 from leadflow.sources.csv_export import read_clean_csv, write_clean_csv
 from leadflow.schemas import LEADS_CLEAN, RAW_SCHEMAS
@@ -81,3 +81,17 @@ def test_csv_keeps_spaces_at_the_edges(spark, tmp_path):
     leads = spark.createDataFrame(rows, LEADS_CLEAN)
     write_clean_csv(leads, str(tmp_path / "csv"))
     assert read_clean_csv(spark, str(tmp_path / "csv")).collect() == leads.collect()
+
+
+def test_search_for_orphans_is_dealt_over_all_partitions(spark):
+    # Made-up deals, none of which has a lead. Joined as large tables are, by sorting, they would else be merged into one partition.
+    deals = spark.range(3000).select(F.concat(F.lit("O-"), "id").alias("opportunity_id"), F.concat(F.lit("L-"), "id").alias("lead_id"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.orphan_records(spark.createDataFrame([("L-x",)], "lead_id string"), deals, deals, deals)
+        rows = found.select("kind", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(rows) == 3000
+    assert len({r.part for r in rows}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
