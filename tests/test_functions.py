@@ -13,7 +13,7 @@ import pytest
 from leadflow.functions.copies import drop_copies
 from leadflow.functions.quantiles import with_ordered_bits
 from leadflow.functions import (
-    exact_quantiles, null_if_missing, parse_day_first_date, parse_mixed_date, pct, title_case_runs,
+    exact_quantiles, null_if_missing, parse_day_first_date, parse_mixed_date, pct, strip_unicode_space, title_case_runs,
 )
 
 
@@ -126,3 +126,21 @@ def test_drop_copies_shuffles_keys_and_repeated_rows_only(spark):
     rows, marks = unique.split("Aggregate", 1)
     assert "repeat" in rows or "long text" in rows
     assert "long text" not in marks and "Aggregate" in repeated
+
+
+def test_quantiles_count_values_without_copies_once(spark, tmp_path):
+    spark.range(100).selectExpr("id % 90 AS k", "id % 3 AS g", "CAST(id % 90 AS double) AS v").write.parquet(f"{tmp_path}/rows")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused
+    rows = drop_copies(session.read.parquet(f"{tmp_path}/rows"), ["k"])
+    plan = exact_quantiles(rows, "v", [0.5], keys=["g"])._jdf.queryExecution().executedPlan().toString()
+    # The keys are read once, and so are the rows with and those without copies.
+    assert plan.count("FileScan") == 3
+
+
+def test_strip_unicode_space(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace() and not 0x1c <= c <= 0x1f]
+    texts = [s + "a" + s + "b" + s + "\n" for s in spaces] + ["".join(spaces), "", None, "\u200bx\u200b", "\x1cx"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    want = ["a" + s + "b" for s in spaces] + ["", "", None, "\u200bx\u200b", "\x1cx"]
+    assert [r[0] for r in df.select(strip_unicode_space("t")).collect()] == want

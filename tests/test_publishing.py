@@ -147,3 +147,10 @@ def test_every_report_is_stored(spark, odd_dir):
     assert stored == own - inputs - NOT_STORED
     kept = spark.table("all_reports.report_drop_inverted_dates")
     assert kept.count() == quality.drop_inverted_dates(reports.opportunities(spark, odd_dir)).count()
+
+
+def test_loaded_history_is_shuffled_once_for_its_buckets(spark, odd_dir):
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for loaded, _ in (reports.loaded_opportunities(spark, odd_dir), reports.loaded_stage_history(spark, odd_dir)):
+        plan = loaded.repartition(buckets, "opportunity_id")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
