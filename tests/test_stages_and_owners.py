@@ -76,6 +76,22 @@ def test_late_and_repeated_lead_files_are_each_counted_once(spark, odd_dir, tmp_
     assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
 
 
+def state_partitions(checkpoint) -> int:
+    return len([d for d in os.listdir(checkpoint / "state" / "0") if d.isdigit()])
+
+
+def test_state_of_ingested_leads_has_a_few_partitions_per_core(spark, odd_dir, tmp_path):
+    rows = spark.read.schema(RAW_SCHEMAS["raw_leads"]).parquet(os.path.join(odd_dir, "raw_leads.parquet"))
+    rows.limit(20).write.parquet(str(tmp_path / "landing" / "0"))
+    before = {key: spark.conf.get(key, None) for key in ["spark.sql.shuffle.partitions", *feeds.STATE_SETTINGS]}
+    for name, wanted in (("usual", None), ("chosen", 3)):
+        stream = feeds.read_landing(spark, str(tmp_path / "landing" / "*"), "raw_leads")
+        feeds.run_to_end(feeds.start_lead_ingestion(stream, str(tmp_path / f"{name}-out"), str(tmp_path / name),
+                                                    state_partitions=wanted))
+        assert state_partitions(tmp_path / name) == (wanted or 2 * spark.sparkContext.defaultParallelism)
+    assert before == {key: spark.conf.get(key, None) for key in before}
+
+
 def test_csv_keeps_spaces_at_the_edges(spark, tmp_path):
     rows = [(1, " L-1 ", None, "Web", "Digital Signage", "West", "x", None, None, "P1", "Open", "  a note ", False)]
     leads = spark.createDataFrame(rows, LEADS_CLEAN)
