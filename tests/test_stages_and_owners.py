@@ -92,6 +92,14 @@ def test_state_of_ingested_leads_has_a_few_partitions_per_core(spark, odd_dir, t
     assert before == {key: spark.conf.get(key, None) for key in before}
 
 
+def test_state_of_won_revenue_has_a_few_partitions_per_core(spark, odd_dir, tmp_path):
+    rows = spark.read.schema(RAW_SCHEMAS["won_deals"]).parquet(os.path.join(odd_dir, "won_deals.parquet"))
+    rows.limit(20).write.parquet(str(tmp_path / "landing" / "0"))
+    won = feeds.won_revenue_feed(feeds.read_landing(spark, str(tmp_path / "landing" / "*"), "won_deals"))
+    feeds.run_to_end(feeds.start_snapshot_query(won, str(tmp_path / "out"), str(tmp_path / "state")))
+    assert state_partitions(tmp_path / "state") == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_csv_keeps_spaces_at_the_edges(spark, tmp_path):
     rows = [(1, " L-1 ", None, "Web", "Digital Signage", "West", "x", None, None, "P1", "Open", "  a note ", False)]
     leads = spark.createDataFrame(rows, LEADS_CLEAN)
