@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.operators import funnel, quality
+from leadflow.operators import cleaning, funnel, quality
 from leadflow.plans import jobs, reports
 from leadflow.sources import catalog
 
@@ -138,8 +138,14 @@ def test_published_tables_join_without_a_shuffle(spark, odd_dir):
 NOT_STORED = {"opp_stage_detail", "clean_leads"}
 
 
-def test_every_report_is_stored(spark, odd_dir):
+def test_every_report_is_stored(spark, odd_dir, monkeypatch):
+    removals, remove = [], cleaning.dedupe_export_rows
+    monkeypatch.setattr(cleaning, "dedupe_export_rows", lambda rows: removals.append(1) or remove(rows))
     jobs.refresh_funnel_reports(spark, odd_dir, "all_reports")
+    assert len(removals) == 1  # re-delivered export rows are searched once, not for each report
+    for name in ("distinct_values", "duplicate_keys", "iqr_fences", "group_medians", "merge_lead_copies", "late_lead_rows"):
+        got, want = spark.table(f"all_reports.report_{name}"), getattr(reports, name)(spark, odd_dir)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name
     stored = {n.removeprefix("report_") for n in names_in(spark, "all_reports") if n.startswith("report_")}
     own = {name for name, f in vars(reports).items() if callable(f) and getattr(f, "__module__", "") == reports.__name__}
     inputs = {"raw_leads", "export_rows", "lead_rows", "opportunities", "stage_history", "won_deals_raw", "pre_repair_values",
