@@ -16,24 +16,23 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from leadflow.llm.arrow_text import as_text
 from leadflow.llm.worker_memory import remembered
 
-# Python's split() also cuts at these, which the vocabularies keep as text.
-NOT_SPACES = re.compile("[\x1c-\x1f]")
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+# A word of letters, then marks: one piece each for the vocabulary's library.
+LETTERS_AND_MARKS = r"^(?P<letters>\pL+)(?P<marks>[[:punct:]]*)$"
+# Texts encoded together have about so many bytes.
+GROUP_BYTES = 4 << 20
 MEMO_ENTRIES = 500_000
 MEMO_LENGTH = 64
 # Sequence ids hold the partition above this many bits.
@@ -70,13 +69,21 @@ class Example:
         return min(self.size(), tokens, max(self.n_prompt - self.start, 0) + loss_tokens)
 
 
+def _stretches(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``values``, which holds stretches of ``sizes``, in another order, and their sizes."""
+    starts, sizes_found = np.cumsum(sizes) - sizes, sizes[order]
+    shift = starts[order] - (np.cumsum(sizes_found) - sizes_found)
+    return values[np.repeat(shift, sizes_found) + np.arange(sizes_found.sum())], sizes_found
+
+
 class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit numbers.
 
     For vocabularies that drop white space, a text's ids are its words' ids in
-    a row. The vocabulary's library encodes each new word once. The first words
-    seen, which the frequent ones are among, are remembered; others only while
-    their group of texts is encoded.
+    a row. Arrow finds the different words of a group of texts, the
+    vocabulary's library encodes those that are new, and NumPy puts their ids in
+    the order of the texts. The first words seen, which the frequent ones are
+    among, are remembered.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -84,57 +91,66 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         super().__init__()
-        self.recent: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         content = json.loads(vocabulary_json)
         suffix = content["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends_word[[i for token, i in content["model"]["vocab"].items() if token.endswith(suffix)]] = True
-
-    def __missing__(self, word: str) -> bytes:
-        return self.recent.get(word) or self._encoded(word)
-
-    def _encoded(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _marks(self, marks: str) -> bytes:
-        if marks not in self.recent:
-            self.recent[marks] = self.get(marks) or self._encoded(marks)
-        return self.recent[marks]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words together: in words of letters, one token ends each word."""
-        new = [w for w in words if w not in self]
-        bodies = [w.rstrip(string.punctuation) for w in new]
-        plain = [w for w in set(bodies) if w.isalpha() and w not in self]
-        self.recent = {}
+        # Special tokens are found before letters become small.
+        self.ignores_case = (self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("AZ") == "az"
+                             and not any(t["content"].isalpha() for t in content["added_tokens"]))
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. New words of letters are encoded together, as one token ends each."""
+        found = list(map(self.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        plain = [i for i in new if words[i].isalpha()]
         for i in range(0, len(plain), 2000):
             part = plain[i:i + 2000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ids = self._encoded(" ".join([words[j] for j in part]))
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(part):
                 data, begin = ids.tobytes(), 0
-                for word, end in zip(part, (4 * ends).tolist()):
-                    self.recent[word] = data[begin:end]
+                for j, end in zip(part, (4 * ends).tolist()):
+                    found[j] = data[begin:end]
                     begin = end
-        # Letters and then marks are one piece each.
-        for word, body in zip(new, bodies):
-            if word not in self.recent:
-                ids = body != word and (self.get(body) or self.recent.get(body))
-                self.recent[word] = ids + self._marks(word[len(body):]) if ids and body.isalpha() else self._encoded(word)
+        for i in new:
+            if found[i] is None:
+                found[i] = self._encoded(words[i]).tobytes()
         if room := MEMO_ENTRIES - len(self):
-            self.update(islice(((w, x) for w, x in self.recent.items() if len(w) <= MEMO_LENGTH), room))
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text."""
-        found, texts = [], iter(texts)
-        while split := [SPACES.split(t) if NOT_SPACES.search(t) else t.split() for t in islice(texts, 500)]:
-            self._learn(set().union(*split))
-            found += [b"".join(map(self.__getitem__, words)) for words in split]
-        self.recent = {}
+            self.update(islice(((words[i], found[i]) for i in new if len(words[i]) <= MEMO_LENGTH), room))
         return found
 
+    def _encode_group(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        parts = pc.extract_regex(words.dictionary, LETTERS_AND_MARKS)
+        letters, marks = pc.struct_field(parts, [0]), pc.struct_field(parts, [1])
+        if self.ignores_case:
+            letters = pc.ascii_lower(letters)
+        pieces = pa.concat_arrays([pc.coalesce(letters, words.dictionary), pc.fill_null(marks, "")]).dictionary_encode()
+        # No piece holds a space.
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary), " ")
+        ids = self._ids(joined[0].as_py().split(" "))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        of_word = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
+        values, sizes = _stretches(np.frombuffer(b"".join(ids), "<u4"), sizes, of_word)
+        values, sizes = _stretches(values, sizes.reshape(-1, 2).sum(1), words.indices.to_numpy())
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum(pc.list_value_length(split).to_numpy())]
+        data, ends = values.tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // GROUP_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(edges, edges[1:]) if a < b for ids in self._encode_group(texts.slice(a, b - a))]
+
 
 class Packer:
     """Packs the examples of one task, a block at a time."""
@@ -261,8 +277,8 @@ def pack_texts(docs: DataFrame, vocabulary_path: str, *, id_column: str = "doc_i
                               pa.int64(), pa.int64(), pa.int64()]
             for i in range(0, batch.num_rows, block):
                 part = batch.slice(i, block)
-                texts = encoder.encode(as_text(part.column(1)))
-                prompts = encoder.encode(as_text(part.column(2))) if prompt_column else [b""] * len(texts)
+                texts = encoder.encode(part.column(1))
+                prompts = encoder.encode(part.column(2)) if prompt_column else [b""] * len(texts)
                 for key, text, prompt in zip(part.column(0).to_pylist(), texts, prompts):
                     packer.add(Example(key, prompt + text + end, len(prompt) // 4))
                 packer.pack(last=False)

@@ -6,13 +6,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from leadflow.llm import repeats, simhash
 from leadflow.llm.line_quality import line_quality
-from leadflow.llm.packing import Limits, pack_texts
+from leadflow.llm.packing import Limits, WordIds, pack_texts
 from leadflow.llm.suffix_array import suffix_array
 from leadflow.llm.token_counts import token_counter
 from leadflow.llm.toxicity import Settings, fit
@@ -56,6 +57,22 @@ def test_packing_keeps_every_id_once(spark, documents, vocabulary, limits):
         assert sequence.length.sum() <= min(limits.tokens, limits.loss_tokens) and len(sequence) <= max(limits.examples, 1)
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_words_are_encoded_once_whatever_their_case_and_marks(vocabulary, kind, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("leadflow.llm.packing.GROUP_BYTES", 50)  # several groups
+    path = vocabulary("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    texts = ["Harbour, harbour! HARBOUR", " (harbour) it's\tHarbour...", *ODD_TEXTS, "<|ENDOFTEXT|> <|endoftext|>, Ça ÇA? İ K K. ﬁn ǅ"]
+    library = Tokenizer.from_file(path)
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(pa.array(texts, kind)) == expected
+    assert [w for w in encoder if "harbour" in w.lower()] == ["harbour", "(harbour)"]
+    assert encoder.encode(pa.array([], kind)) == []
+
+
 def test_prompts_bear_no_loss(spark, vocabulary):
     docs = spark.createDataFrame([(i, "q " * 30, "a " * 10) for i in range(40)], "doc_id long, prompt string, text string")
     pieces = pack_texts(docs.coalesce(1), vocabulary("word_bpe_49k.json"), prompt_column="prompt",
