@@ -81,13 +81,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes found elsewhere."""
+    """What is left of every document without passages of 400 bytes found elsewhere.
+
+    The counts, the digest and ``kept_text`` follow from these passages alone.
+    ``text`` also lacks passages of over 50 words, many of which are shorter.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeats(docs, length=400).select(
+    found = remove_repeats(docs, length=400, words=51, as_text=True, bytes_column="long")
+    return found.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"),
+        "long.n_removed", "long.n_spans", F.sha2("long.kept", 256).alias("kept_sha256"),
         # A cut may go through a character; what is left of it shows as a replacement mark.
-        F.make_valid_utf8(F.col("repeats.kept").cast("string")).alias("text"))
+        F.make_valid_utf8(F.col("long.kept").cast("string")).alias("kept_text"), F.col("repeats.kept").alias("text"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from leadflow.llm import repeats, simhash
+from leadflow.llm import queries, repeats, simhash
 from leadflow.llm.line_quality import line_quality
 from leadflow.llm.packing import Limits, WordIds, pack_texts
 from leadflow.llm.suffix_array import suffix_array
@@ -173,6 +173,19 @@ def test_passages_of_over_50_words_go_however_short(documents):
     assert [found[i] for i in range(9)] == [f"{own[0]} {own[1]}", own[2] + "\n", "", "", *texts[4:7], "", ""]
 
 
+def test_short_passages_go_from_the_text_but_not_from_what_is_counted(documents, tmp_path):
+    short, long = words(60, 52)[:390], words(61, 90)
+    own = ["klmno"[i] + words(400 + i, 60) for i in range(5)]
+    assert len(short.split()) > 50 and len(long) > 400
+    texts = [f"{own[0]} {short} {own[1]}", f"{own[2]} {short}", f"{long} {own[3]}", f"{long} {own[4]}", None]
+    documents(list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.documents_without_repeats(documents([]).sparkSession, str(tmp_path)).collect()}
+    assert [found[i].text.split() for i in range(5)] == [" ".join(own[:2]).split(), *(t.split() for t in [own[2], own[3], own[4], ""])]
+    for i, kept in enumerate([*texts[:2], own[3], own[4], ""]):  # the space after the long passage is common too
+        assert found[i].kept_text == kept and found[i].n_removed == len(texts[i] or "") - len(kept)
+        assert found[i].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
 def test_repeated_words_against_all_windows(documents):
     random.seed(8)
     pool = [words(300 + i, random.randint(45, 130)).split() for i in range(12)]
